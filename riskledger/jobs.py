@@ -311,3 +311,114 @@ def classify_report_batch(spark, data_dir):
 
     out = job_dir(spark, "classify_report_batch", data_dir)
     return run_classify_report_batch(incident_reports(spark, data_dir), out)["classified"]
+
+
+# ---------------------------------------------------------------- learned classifier and model calls
+
+def train_report_classifier(spark, data_dir):
+    """Fit on labels of reports whose id mod 5 is not 0; predict every report."""
+    from riskledger.operators.text_model import train_report_classifier as train
+
+    predictions, _ = train(incident_reports(spark, data_dir), labels(spark, data_dir))
+    return predictions
+
+
+def call_hosted_model(spark, data_dir):
+    """Send every report to the configured hosted model (none here: every call logs an error)."""
+    from riskledger.operators.hosted_model import call_hosted_model as call
+
+    return call(incident_reports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality and export history
+
+def column_quality_profile(spark, data_dir):
+    from riskledger.operators.quality import column_quality_profile as profile
+
+    return profile(raw_export(spark, data_dir))
+
+
+def quarantine_invalid_rows(spark, data_dir):
+    """Write accepted and quarantined rows apart, with counts per reason; return the quarantined rows."""
+    from riskledger.plans.curation import run_quarantine
+
+    out = job_dir(spark, "quarantine_invalid_rows", data_dir)
+    return run_quarantine(raw_export(spark, data_dir), out)["quarantine"].select("_seq", "incident_id", "reasons")
+
+
+def taxonomy_conformance(spark, data_dir):
+    from riskledger.operators.quality import taxonomy_conformance as conformance
+
+    return conformance(raw_export(spark, data_dir), taxonomy(spark, data_dir))
+
+
+def repeated_incident_ids(spark, data_dir):
+    from riskledger.operators.history import repeated_incident_ids as repeated
+
+    return repeated(raw_export(spark, data_dir))
+
+
+def approx_distinct_incidents_by_month(spark, data_dir):
+    from riskledger.operators.history import approx_distinct_incidents_by_month as approx
+
+    return approx(raw_export(spark, data_dir))
+
+
+def late_export_rows(spark, data_dir):
+    from riskledger.operators.history import late_export_rows as late
+
+    return late(raw_export(spark, data_dir))
+
+
+def incident_current_state(spark, data_dir):
+    """Upsert the export into the current-state table (later export wins) and return the table."""
+    from riskledger.plans.curation import run_current_state_upsert
+
+    out = job_dir(spark, "incident_current_state", data_dir)
+    return run_current_state_upsert(raw_export(spark, data_dir), out)
+
+
+def inject_export_defects(spark, data_dir):
+    """A messy stand-in export made from the typed records."""
+    from riskledger.operators.synth import inject_export_defects as inject
+
+    return inject(records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def land_raw_exports(spark, data_dir):
+    from riskledger.streaming.append import land_raw_exports as land
+    from riskledger.streaming.batches import table_stream_path
+
+    out = job_dir(spark, "land_raw_exports", data_dir)
+    return land(spark, table_stream_path(data_dir, "raw_incidents"), f"{out}/bronze", f"{out}/checkpoint")
+
+
+def stream_classify_reports(spark, data_dir):
+    from riskledger.streaming.append import stream_classify_reports as classify
+    from riskledger.streaming.batches import table_stream_path
+
+    out = job_dir(spark, "stream_classify_reports", data_dir)
+    return classify(spark, table_stream_path(data_dir, "incident_reports"), f"{out}/classified", f"{out}/checkpoint")
+
+
+def stream_silver_upsert(spark, data_dir):
+    from riskledger.streaming.batches import table_stream_path
+    from riskledger.streaming.incremental import stream_silver_upsert as upsert
+
+    return upsert(spark, table_stream_path(data_dir, "incident_records"), job_dir(spark, "stream_silver_upsert", data_dir))
+
+
+def stream_gold_monthly(spark, data_dir):
+    from riskledger.streaming.batches import table_stream_path
+    from riskledger.streaming.incremental import stream_gold_monthly as gold
+
+    return gold(spark, table_stream_path(data_dir, "incident_records"), job_dir(spark, "stream_gold_monthly", data_dir))
+
+
+def stream_daily_export_counts(spark, data_dir):
+    from riskledger.streaming.batches import table_stream_path
+    from riskledger.streaming.incremental import stream_daily_export_counts as counts
+
+    return counts(spark, table_stream_path(data_dir, "raw_incidents"), job_dir(spark, "stream_daily_export_counts", data_dir))
