@@ -1,18 +1,19 @@
 """A learned event-type classifier for report texts (Spark ML).
 
-Features are hashed TF-IDF counts of lower-cased word tokens, word pairs, and
-the tokens of the report's first sentence (marked apart, since the opening
-sentence usually names the incident).  A multinomial logistic regression is
-fitted on reviewer labels; training and scoring are distributed, and the
-prediction depends only on the text, so identical texts get identical
-predictions.  Null or empty text still gets one of the seven event types.
+Features are hashed counts of lower-cased word tokens, word pairs, and the
+tokens of the report's first sentence (marked apart, since the opening
+sentence usually names the incident).  A multinomial naive Bayes model is
+fitted on reviewer labels in one distributed aggregation pass; scoring is a
+projection.  The prediction depends only on the text, so identical texts get
+identical predictions, and null or empty text still gets one of the seven
+event types (the class prior decides).
 """
 
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +53,13 @@ def _category_of(prediction: Column) -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in BASEL_CATEGORIES]), prediction.cast("int") + 1)
 
 
-def fit_text_classifier(training: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.001, max_iter: int = 100) -> PipelineModel:
+def fit_text_classifier(training: DataFrame, num_features: int = 1 << 18, smoothing: float = 0.1) -> PipelineModel:
     """Fit the pipeline on (incident_text, risk_category) rows; categories outside the seven are skipped."""
     rows = text_features(training).withColumn("label", _label_index()).where(F.col("label").isNotNull())
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="features", minDocFreq=1),
-            LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter, standardization=False),
+            HashingTF(inputCol="_terms", outputCol="features", numFeatures=num_features),
+            NaiveBayes(modelType="multinomial", smoothing=smoothing),
         ]
     )
     return pipeline.fit(rows)
