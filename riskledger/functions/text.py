@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from riskledger.vocab import BASEL_CATEGORIES, MISSING_TOKENS
 
-# Unicode white space as Python's str.strip() sees it: Java's White_Space
-# class plus the four information separators U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Unicode white space as Python's str.strip() sees it: tab to carriage return,
+# the information separators U+001C..U+001F, space, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_(c) -> Column:
@@ -23,7 +28,7 @@ def null_if_missing(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Remove leading and trailing Unicode white space, tabs and newlines included."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def canonical_category(c, vocabulary=BASEL_CATEGORIES) -> Column:
@@ -39,9 +44,12 @@ def title_case(c) -> Column:
     'IT Operations' gives 'It Operations' and 'back-office' 'Back-Office',
     unlike ``initcap``, which only splits on spaces.
     """
-    runs = F.regexp_extract_all(col_(c), F.lit(r"(?U)(\p{L}+|\P{L}+)"), 1)
+    c = col_(c)
+    runs = F.regexp_extract_all(c, F.lit(r"(?U)(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(col_(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    # Letters and single spaces only (the usual case): initcap gives the same result.
+    simple = c.rlike(r"^\p{L}+( \p{L}+)*$")
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(simple, F.initcap(c)).otherwise(F.array_join(cased, ""))
 
 
 def utc_date(ts) -> Column:
