@@ -13,14 +13,26 @@ from riskledger.vocab import CLOSED, HIGH_SEVERITIES
 
 
 
-def _high():
+def is_high_or_critical():
+    """Severity exactly 'High' or 'Critical'."""
     return F.col("severity").isin(*HIGH_SEVERITIES)
 
 
-def _closed():
+def is_closed():
+    """Status exactly 'Closed'; a null status is neither closed nor not closed."""
     return F.col("status") == CLOSED
 
 
+def is_open_with_control_failure():
+    """A failed control on an incident whose status is known and not exactly 'Closed'."""
+    return F.col("control_failure") & F.col("status").isNotNull() & (F.col("status") != CLOSED)
+
+
+def filter_incidents(fact: DataFrame, predicate) -> DataFrame:
+    """Keep fact rows matching one of the shared predicates above (or any boolean Column)."""
+    return fact.where(predicate() if callable(predicate) else predicate)
+
+
 def gold_monthly_summary(fact: DataFrame) -> DataFrame:
     """Incidents, total impact, mean severity score and control failures per month and category, unrounded."""
     return (
@@ -52,7 +64,7 @@ def impact_by_category(fact: DataFrame) -> DataFrame:
 def high_severity_trend(fact: DataFrame) -> DataFrame:
     """Monthly count of High and Critical incidents; months without any are absent."""
     return (
-        fact.where(_high())
+        fact.where(is_high_or_critical())
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("high_severity_incidents"))
         .orderBy("month")
@@ -71,7 +83,7 @@ def unit_severity_counts(fact: DataFrame) -> DataFrame:
 def aging_watchlist(fact: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` oldest incidents that are not closed and have a failed control (a top-k report)."""
     return (
-        fact.where(F.col("control_failure") & F.col("status").isNotNull() & (F.col("status") != CLOSED))
+        filter_incidents(fact, is_open_with_control_failure)
         .select("incident_id", "region", "business_unit", "risk_category", "severity", "status", "age_days", "control_failure")
         .orderBy(F.col("age_days").desc_nulls_last(), F.col("incident_id").asc())
         .limit(k)
@@ -81,7 +93,7 @@ def aging_watchlist(fact: DataFrame, k: int = 25) -> DataFrame:
 def resolution_by_category(fact: DataFrame) -> DataFrame:
     """Mean resolution days of closed incidents (1 place) per category, slowest first, with the closed count."""
     return (
-        fact.where(_closed())
+        fact.where(is_closed())
         .groupBy("risk_category")
         .agg(
             rounded_avg("resolution_days", 1).alias("avg_resolution_days"),
@@ -107,7 +119,7 @@ def aging_bucket_counts(fact: DataFrame) -> DataFrame:
         fact.groupBy("aging_bucket")
         .agg(
             F.count(F.lit(1)).alias("incidents"),
-            F.count_if(_closed()).alias("closed"),
+            F.count_if(is_closed()).alias("closed"),
             F.count_if(F.col("status").isNotNull() & (F.col("status") != CLOSED)).alias("not_closed"),
             exact_sum("financial_impact_eur").alias("total_impact_eur"),
         )
@@ -139,7 +151,7 @@ def quarterly_impact_by_category(fact: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("incident_count"),
             exact_sum_or_zero("financial_impact_eur").alias("total_impact_eur"),
-            F.count_if(_high()).alias("high_critical_count"),
+            F.count_if(is_high_or_critical()).alias("high_critical_count"),
         )
         .orderBy("quarter", "risk_category")
     )
@@ -151,7 +163,7 @@ def resolution_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataF
     ``percentile_approx`` returns observed values within rank error n/accuracy.
     """
     return (
-        fact.where(_closed() & F.col("resolution_days").isNotNull() & F.col("risk_category").isNotNull())
+        fact.where(is_closed() & F.col("resolution_days").isNotNull() & F.col("risk_category").isNotNull())
         .groupBy("risk_category")
         .agg(
             F.count(F.lit(1)).alias("n_closed"),

@@ -7,7 +7,7 @@ from riskledger.functions.money import exact_sum_or_zero
 from riskledger.operators.cleaning import drop_undated, first_per_key, impute_median_exact, standardize_export_rows
 from riskledger.operators.enrich import DERIVED_COLUMNS, derive_incident_fields
 from riskledger.operators.reports import cleaning_audit, gold_monthly_summary
-from riskledger.sources.tables import write_csv, write_table
+from riskledger.sources.tables import register_table, write_csv, write_table
 from riskledger.vocab import RAW_TEXT_COLUMNS
 
 FACT_COLUMNS = RAW_TEXT_COLUMNS + DERIVED_COLUMNS
@@ -23,9 +23,11 @@ def build_fact(raw: DataFrame, as_of: str) -> DataFrame:
     return derive_incident_fields(first, as_of).select(*FACT_COLUMNS)
 
 
-def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "parquet") -> dict:
+def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "parquet", register: bool = False) -> dict:
     """Publish fact_incidents and gold_monthly_summary under ``out_dir``, write a clean
     CSV ordered by date_occurred then incident_id, and return the tables and audit.
+    With ``register`` the fact and gold tables are also made queryable by name
+    from SQL in the session catalog.
 
     Each output is committed whole by Spark's commit protocol; a rerun
     replaces every output, so a stopped run leaves nothing half-written.
@@ -36,6 +38,9 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
     audit = cleaning_audit(standardize_export_rows(raw))
     totals = fact.agg(exact_sum_or_zero("financial_impact_eur").alias("total_impact_eur"))
     report = write_table(_one_row(audit, totals), f"{out_dir}/cleaning_report", fmt)
+    if register:
+        register_table(raw.sparkSession, "fact_incidents", f"{out_dir}/fact_incidents", fmt)
+        register_table(raw.sparkSession, "gold_monthly_summary", f"{out_dir}/gold_monthly_summary", fmt)
     return {"fact": fact, "gold": gold, "report": report}
 
 

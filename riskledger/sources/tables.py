@@ -97,6 +97,22 @@ def read_reports_json(spark: SparkSession, path: str) -> DataFrame:
 
     Returns (report_id, incident_text) with ids from the array position.
     """
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     texts = whole.select(F.posexplode(F.from_json("value", "array<string>")).alias("pos", "incident_text"))
     return texts.select(F.col("pos").cast("long").alias("report_id"), "incident_text")
+
+
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Make a published table queryable by name from SQL (an external catalog table over ``path``).
+
+    Re-registering replaces only the catalog entry; the files stay as written.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
+
+
+def preview_layer(table: DataFrame, k: int = 10, order: str | None = "_seq") -> DataFrame:
+    """The first ``k`` rows of a layer (by ``order`` when the table has that column)."""
+    if order and order in table.columns:
+        table = table.orderBy(order)
+    return table.limit(k)
