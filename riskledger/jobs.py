@@ -422,3 +422,22 @@ def stream_daily_export_counts(spark, data_dir):
     from riskledger.streaming.incremental import stream_daily_export_counts as counts
 
     return counts(spark, table_stream_path(data_dir, "raw_incidents"), job_dir(spark, "stream_daily_export_counts", data_dir))
+
+
+# ---------------------------------------------------------------- further reports
+
+def label_confusion_matrix(spark, data_dir):
+    """Reviewer label category against keyword-rule category, label rows per pair."""
+    return cls.label_confusion_matrix(cls.classify_rules(incident_reports(spark, data_dir)), labels(spark, data_dir))
+
+
+def reviewer_disagreement(spark, data_dir):
+    """Reports whose reviewers disagree, with the categories and severities they gave."""
+    return cls.reviewer_disagreement(labels(spark, data_dir))
+
+
+def quarantine_reason_counts(spark, data_dir):
+    """Export rows failing each validation check."""
+    from riskledger.operators.quality import quarantine_invalid_rows as quarantined, reason_counts
+
+    return reason_counts(quarantined(raw_export(spark, data_dir)))

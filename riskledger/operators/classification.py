@@ -181,3 +181,33 @@ def rule_accuracy_by_category(rule_labels: DataFrame, labels: DataFrame) -> Data
         .withColumn("accuracy", (F.col("category_correct") / F.col("labels")).cast("double"))
         .orderBy("risk_category")
     )
+
+
+def label_confusion_matrix(rule_labels: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label rows per (reviewer category, rule category) pair: where the keyword rules go wrong."""
+    rules = rule_labels.select("report_id", F.col("risk_category").alias("rule_category"))
+    return (
+        labels.select("report_id", F.col("risk_category").alias("label_category"))
+        .join(rules, "report_id")
+        .groupBy("label_category", "rule_category")
+        .agg(F.count(F.lit(1)).alias("labels"))
+        .orderBy("label_category", "rule_category")
+    )
+
+
+def reviewer_disagreement(labels: DataFrame) -> DataFrame:
+    """Reports whose reviewers disagree on category or severity, with the labels given, for adjudication.
+
+    Repeated rows of one reviewer's label count once.
+    """
+    per_reviewer = labels.dropDuplicates(["report_id", "reviewer"])
+    return (
+        per_reviewer.groupBy("report_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviewers"),
+            F.array_sort(F.collect_set("risk_category")).alias("categories"),
+            F.array_sort(F.collect_set("severity")).alias("severities"),
+        )
+        .where((F.size("categories") > 1) | (F.size("severities") > 1))
+        .orderBy("report_id")
+    )

@@ -151,3 +151,29 @@ def test_top_entities_count_once_per_report(spark):
     texts = ["Vienna Vienna EUR 5", "Vienna Graz", "Graz"]
     rows = top_key_entities(classify_records(reports_df(spark, texts)), 2).collect()
     assert [(r.entity, r.reports) for r in rows] == [("Graz", 2), ("Vienna", 2)]
+
+
+def test_confusion_matrix_and_disagreement(spark):
+    reports = reports_df(spark, ["Phishing wave.", "Quiet day.", "Server crash."])
+    # Made-up reviewer labels; reviewer r1 labelled report 2 twice.
+    labels = spark.createDataFrame(
+        [
+            (0, "r1", "External Fraud", "High"),
+            (0, "r2", "Internal Fraud", "High"),
+            (1, "r1", "External Fraud", "Low"),
+            (2, "r1", "Business Disruption & System Failures", "High"),
+            (2, "r1", "Business Disruption & System Failures", "High"),
+        ],
+        "report_id long, reviewer string, risk_category string, severity string",
+    )
+    from riskledger.operators.classification import label_confusion_matrix, reviewer_disagreement
+
+    matrix = {(r.label_category, r.rule_category): r.labels for r in label_confusion_matrix(classify_rules(reports), labels).collect()}
+    assert matrix == {
+        ("External Fraud", "External Fraud"): 1,
+        ("Internal Fraud", "External Fraud"): 1,
+        ("External Fraud", DEFAULT_CATEGORY): 1,
+        ("Business Disruption & System Failures", "Business Disruption & System Failures"): 2,
+    }
+    rows = reviewer_disagreement(labels).collect()
+    assert [(r.report_id, r.reviewers, r.categories) for r in rows] == [(0, 2, ["External Fraud", "Internal Fraud"])]
