@@ -53,11 +53,19 @@ def _call(client, text: str, max_attempts: int) -> list[dict]:
     return log
 
 
-def call_hosted_model(reports: DataFrame, client_factory: Callable[[], object] = unconfigured_client, max_attempts: int = 2) -> DataFrame:
+def call_hosted_model(
+    reports: DataFrame,
+    client_factory: Callable[[], object] = unconfigured_client,
+    max_attempts: int = 2,
+    parallel_calls: int | None = None,
+) -> DataFrame:
     """Send every report's text with the fixed classification prompt; one log row per attempt.
 
     Output columns follow the reply log: report_id, attempt, provider,
     latency_ms, reply_text (null when the call failed) and error.
+    ``parallel_calls`` caps the number of partitions calling at once (a
+    provider's rate limit); calls cost money and do not repeat exactly, so
+    save the log before parsing it rather than recomputing it.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,4 +78,7 @@ def call_hosted_model(reports: DataFrame, client_factory: Callable[[], object] =
             out = pd.DataFrame(rows, columns=[f.name for f in REPLY_LOG_SCHEMA.fields])
             yield out.astype({"report_id": "int64", "attempt": "int32", "latency_ms": "int64"})
 
-    return reports.select("report_id", "incident_text").mapInPandas(run, REPLY_LOG_SCHEMA)
+    texts = reports.select("report_id", "incident_text")
+    if parallel_calls:
+        texts = texts.repartition(parallel_calls)
+    return texts.mapInPandas(run, REPLY_LOG_SCHEMA)

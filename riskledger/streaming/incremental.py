@@ -55,13 +55,19 @@ def new_incidents(batch_first: DataFrame, ledger: BatchTable, batch_id: int) ->
     return batch_first.join(known, "incident_id", "left_anti")
 
 
-def stream_silver_upsert(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Insert each incident's first record into silver as records stream in; later records change nothing."""
+def silver_upsert_step(out_dir: str):
+    """The per-micro-batch step of :func:`stream_silver_upsert` and the table it maintains."""
     silver = BatchTable(f"{out_dir}/silver", SILVER_STREAM_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         silver.write(new_incidents(silver_first_records(batch), silver, batch_id), batch_id)
 
+    return upsert, silver
+
+
+def stream_silver_upsert(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Insert each incident's first record into silver as records stream in; later records change nothing."""
+    upsert, silver = silver_upsert_step(out_dir)
     stream = read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     run_until_done(stream.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
     return silver.read(spark).drop("batch_id")
@@ -132,8 +138,8 @@ def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
-def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the monthly category gold table current while records stream in.
+def gold_monthly_step(out_dir: str):
+    """The per-micro-batch step of :func:`stream_gold_monthly` and the gold table path.
 
     Per batch: sketches of every bronze amount per (category, severity),
     copies included; the batch's newly seen incidents (their first record);
@@ -146,6 +152,7 @@ def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_file
     gold_path = f"{out_dir}/gold_monthly_risk_summary"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         sketches.write(
             batch.where(F.col("risk_category").isNotNull() & F.col("severity").isNotNull() & F.col("financial_impact_eur").isNotNull())
             .groupBy("risk_category", "severity")
@@ -168,6 +175,12 @@ def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_file
         fresh.unpersist()
         write_table(gold_from_deltas(deltas.read(spark), sketches.read(spark)), gold_path)
 
+    return update, gold_path
+
+
+def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the monthly category gold table current while records stream in (see :func:`gold_monthly_step`)."""
+    update, gold_path = gold_monthly_step(out_dir)
     stream = read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     run_until_done(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
     return spark.read.parquet(gold_path)
@@ -180,11 +193,12 @@ COUNT_DELTA_SCHEMA = T.StructType(
 )
 
 
-def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per UTC export date, distinct rows (_seq) and distinct incidents, updated as rows arrive.
+def daily_counts_step(out_dir: str):
+    """The per-micro-batch step of :func:`stream_daily_export_counts` and the counts table path.
 
     No watermark: a row counts however late it arrives.  Each batch records
-    only pairs not seen in earlier batches, so counts never double.
+    only pairs not seen in earlier batches, so counts never double, and a
+    replayed batch rewrites its own partitions only.
     """
     seqs = BatchTable(f"{out_dir}/seen_rows", SEQ_LEDGER_SCHEMA)
     incidents = BatchTable(f"{out_dir}/seen_incidents", INCIDENT_LEDGER_SCHEMA)
@@ -192,6 +206,7 @@ def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, m
     counts_path = f"{out_dir}/daily_export_counts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         dated = batch.select(utc_date("exported_at").alias("export_date"), "_seq", "incident_id")
         new_seq = dated.select("export_date", "_seq").dropDuplicates(["_seq"]).join(
             seqs.before(spark, batch_id).select("_seq"), "_seq", "left_anti"
@@ -216,6 +231,12 @@ def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, m
         )
         write_table(totals.orderBy("export_date"), counts_path)
 
+    return update, counts_path
+
+
+def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per UTC export date, distinct rows (_seq) and distinct incidents, updated as rows arrive."""
+    update, counts_path = daily_counts_step(out_dir)
     stream = read_stream(spark, source, RAW_EXPORT_SCHEMA, max_files_per_trigger)
     run_until_done(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
     return spark.read.parquet(counts_path)

@@ -125,3 +125,35 @@ def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
         )
     )
     assert out == batch
+
+
+def test_replayed_batches_change_nothing(spark, sf001, scratch):
+    """A batch processed again after a restart (its commit lost) rewrites only its own partitions."""
+    from riskledger.streaming.incremental import daily_counts_step, gold_monthly_step, silver_upsert_step
+
+    records = jobs.records(spark, sf001)
+    mid = records.approxQuantile("_seq", [0.5], 0.0)[0]
+    halves = [records.where(F.col("_seq") <= mid), records.where(F.col("_seq") > mid)]
+
+    upsert, silver = silver_upsert_step(f"{scratch}/silver")
+    update_gold, gold_path = gold_monthly_step(f"{scratch}/gold")
+    for i, half in enumerate(halves):
+        upsert(half, i)
+        update_gold(half, i)
+    silver_once = rows_of(silver.read(spark))
+    gold_once = rows_of(spark.read.parquet(gold_path))
+    upsert(halves[1], 1)
+    update_gold(halves[1], 1)
+    assert rows_of(silver.read(spark)) == silver_once
+    assert rows_of(spark.read.parquet(gold_path)) == gold_once
+    assert silver.read(spark).count() == records.select("incident_id").distinct().count()
+
+    raw = jobs.raw_export(spark, sf001)
+    parts = raw.randomSplit([0.5, 0.5], seed=5)
+    update_counts, counts_path = daily_counts_step(f"{scratch}/counts")
+    update_counts(parts[0], 0)
+    update_counts(parts[1], 1)
+    once = rows_of(spark.read.parquet(counts_path))
+    update_counts(parts[1], 1)
+    update_counts(parts[0], 0)
+    assert rows_of(spark.read.parquet(counts_path)) == once
