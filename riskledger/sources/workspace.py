@@ -19,8 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up once if a local session has none."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach")

@@ -5,7 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+TESTS_DIR = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, os.path.dirname(TESTS_DIR))
+sys.path.insert(0, TESTS_DIR)
+# Python workers import the library and test helpers from the same folders.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [os.path.dirname(TESTS_DIR), TESTS_DIR, os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
