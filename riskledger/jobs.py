@@ -9,6 +9,7 @@ folder (see :mod:`riskledger.sources.workspace`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskledger.operators import classification as cls
 from riskledger.operators import measures, model_replies, outliers, reports
@@ -17,8 +18,8 @@ from riskledger.operators.cleaning import drop_undated, standardize_export_rows
 from riskledger.operators.enrich import derive_incident_fields
 from riskledger.plans import etl, medallion
 from riskledger.schemas import RECORD_SCHEMA, REPLY_LOG_SCHEMA, REPORT_SCHEMA
-from riskledger.sources.tables import read_raw_export, read_table
-from riskledger.sources.workspace import job_dir
+from riskledger.sources.tables import read_raw_export, read_table, table_path
+from riskledger.sources.workspace import input_signature, job_dir, read_marker, write_marker
 
 # Reporting date that fixes the age of open incidents in the published reports.
 AS_OF = "2026-12-31"
@@ -51,13 +52,41 @@ def taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned fact table of the export, as a lazy plan."""
-    return etl.build_fact(raw_export(spark, data_dir), AS_OF)
+    """The published fact table of the export; the cleaning job runs first when it is missing or stale.
+
+    Reports read the saved table (pruned to their columns) instead of
+    re-cleaning the whole export each time.
+    """
+    return _published(spark, data_dir, "etl_clean_export", "fact_incidents")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of the layered flow, as a lazy plan."""
-    return medallion.silver_rows(records(spark, data_dir))
+    """The saved silver table of the layered flow; the refresh runs first when it is missing or stale."""
+    return _published(spark, data_dir, "medallion_refresh", "silver")
+
+
+def _signature(spark: SparkSession, data_dir: str, job: str) -> str:
+    if job == "etl_clean_export":
+        return input_signature(spark, [table_path(data_dir, "raw_incidents")], f"as_of={AS_OF}")
+    return input_signature(spark, [table_path(data_dir, "incident_records")])
+
+
+def _run_publishing_job(spark: SparkSession, data_dir: str, job: str) -> dict:
+    out = job_dir(spark, job, data_dir)
+    signature = _signature(spark, data_dir, job)
+    if job == "etl_clean_export":
+        tables = etl.run_etl_clean_export(raw_export(spark, data_dir), out, AS_OF)
+    else:
+        tables = medallion.run_medallion_refresh(records(spark, data_dir), out)
+    write_marker(spark, f"{out}/_inputs", signature)
+    return tables
+
+
+def _published(spark: SparkSession, data_dir: str, job: str, table: str) -> DataFrame:
+    out = job_dir(spark, job, data_dir)
+    if read_marker(spark, f"{out}/_inputs") != _signature(spark, data_dir, job):
+        _run_publishing_job(spark, data_dir, job)
+    return spark.read.parquet(f"{out}/{table}")
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +126,14 @@ def cleaning_audit(spark, data_dir):
 
 def etl_clean_export(spark, data_dir):
     """Publish the fact table, the monthly gold summary, a clean CSV and the audit; return the fact table."""
-    out = job_dir(spark, "etl_clean_export", data_dir)
-    return etl.run_etl_clean_export(raw_export(spark, data_dir), out, AS_OF)["fact"]
+    return _run_publishing_job(spark, data_dir, "etl_clean_export")["fact"]
 
 
 # ---------------------------------------------------------------- fact reports
 
 def gold_monthly_summary(spark, data_dir):
-    return reports.gold_monthly_summary(fact_rows(spark, data_dir))
+    """The published monthly gold summary of the cleaning job."""
+    return _published(spark, data_dir, "etl_clean_export", "gold_monthly_summary").orderBy("month", "risk_category")
 
 
 def impact_by_category(spark, data_dir):
@@ -181,8 +210,7 @@ def calendar_dimension(spark, data_dir):
 
 def medallion_refresh(spark, data_dir):
     """Write bronze, silver, both gold tables and the layer counts; return the saved silver."""
-    out = job_dir(spark, "medallion_refresh", data_dir)
-    return medallion.run_medallion_refresh(records(spark, data_dir), out)["silver"]
+    return _run_publishing_job(spark, data_dir, "medallion_refresh")["silver"]
 
 
 def impute_impact_approx(spark, data_dir):
@@ -208,23 +236,19 @@ def outlier_counts_by_category(spark, data_dir):
 
 
 def gold_monthly_risk_summary(spark, data_dir):
-    return medallion.gold_monthly_risk_summary(silver(spark, data_dir))
+    """The published monthly category gold table of the layered refresh."""
+    return _published(spark, data_dir, "medallion_refresh", "gold_monthly_risk_summary").orderBy("month", "risk_category")
 
 
 def gold_business_unit_summary(spark, data_dir):
-    return medallion.gold_business_unit_summary(silver(spark, data_dir))
+    """The published business-unit gold table of the layered refresh."""
+    table = _published(spark, data_dir, "medallion_refresh", "gold_business_unit_summary")
+    return table.orderBy(F.col("total_impact_eur").desc_nulls_last(), F.col("business_unit").asc_nulls_last())
 
 
 def layer_counts(spark, data_dir):
-    bronze = records(spark, data_dir)
-    s = medallion.silver_rows(bronze)
-    return medallion.layer_counts(
-        bronze,
-        s,
-        medallion.gold_monthly_risk_summary(s),
-        medallion.gold_business_unit_summary(s),
-        outliers.flag_impact_outliers(s),
-    )
+    """Layer row counts reported by the layered refresh."""
+    return _published(spark, data_dir, "medallion_refresh", "layer_counts")
 
 
 def silver_audit(spark, data_dir):
@@ -232,8 +256,6 @@ def silver_audit(spark, data_dir):
 
 
 def impact_quantiles_approx(spark, data_dir):
-    from pyspark.sql import functions as F
-
     first = first_per_key(records(spark, data_dir), "incident_id", "_seq")
     return (
         first.where(F.col("financial_impact_eur").isNotNull() & F.col("risk_category").isNotNull())

@@ -38,3 +38,66 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so a rerun resumes its own state."""
     tag = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/riskledger/{job}/{tag}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A hash of this library's source, so outputs of an older version are never reused."""
+    if not _CODE_FINGERPRINT:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.sha256()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+        _CODE_FINGERPRINT.append(digest.hexdigest())
+    return _CODE_FINGERPRINT[0]
+
+
+def input_signature(spark: SparkSession, paths: list[str], *params: str) -> str:
+    """A fingerprint of the files under ``paths`` (name, size, modification time), parameters and code.
+
+    Listing metadata is cheap at any scale and changes whenever an input file
+    is added, replaced or removed.
+    """
+    entries = [code_fingerprint()]
+    for path in paths:
+        fs, p = _fs(spark, path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    payload = "\n".join(sorted(entries) + list(params))
+    return hashlib.sha256(payload.encode()).hexdigest()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a small marker file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        return line
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write (replace) a small marker file holding one line of text."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
