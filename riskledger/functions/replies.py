@@ -80,13 +80,27 @@ def _impact(v: Column):
     return value, usable
 
 
+def reply_variant(reply_text) -> Column:
+    """The reply's strict JSON object as a VARIANT, or null when the reply holds none."""
+    return strict_json_object(json_candidate(reply_text))
+
+
 def parse_reply(reply_text) -> Column:
     """Struct (ok, risk_category, severity, estimated_financial_impact_eur,
     recommended_action, key_entities, rationale) for one reply text.
 
     When ``ok`` is false all six fields are null.
     """
-    v = strict_json_object(json_candidate(reply_text))
+    return reply_fields(reply_variant(reply_text))
+
+
+def reply_fields(v) -> Column:
+    """The parse struct from a reply VARIANT (see :func:`reply_variant`).
+
+    Materialise the variant as a column first so the text is parsed once per
+    reply, whatever the number of fields read from it.
+    """
+    v = col_(v)
     impact, impact_ok = _impact(v)
     entities = F.when(_absent(v, "key_entities"), F.array().cast("array<string>")).otherwise(
         F.try_variant_get(v, "$.key_entities", "array<string>")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.replies import parse_reply
+from riskledger.functions.replies import reply_fields, reply_variant
 from riskledger.operators.classification import CLASSIFIED_COLUMNS, classify_records, classify_rules
 from riskledger.operators.cleaning import last_per_key
 from riskledger.vocab import BASEL_CATEGORIES
@@ -25,7 +25,8 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """(report_id, attempt, ok, six fields) for every distinct call; fields are null when not ok."""
-    parsed = distinct_calls(replies).select("report_id", "attempt", parse_reply("reply_text").alias("_p"))
+    calls = distinct_calls(replies).select("report_id", "attempt", reply_variant("reply_text").alias("_v"))
+    parsed = calls.select("report_id", "attempt", reply_fields("_v").alias("_p"))
     return parsed.select("report_id", "attempt", F.col("_p.ok").alias("ok"), *[F.col(f"_p.{f}").alias(f) for f in REPLY_FIELDS])
 
 
@@ -62,8 +63,8 @@ def model_reply_outcomes(replies: DataFrame) -> DataFrame:
     retried reports and mean latency."""
     calls = distinct_calls(replies)
     parsed = calls.select(
-        "provider", "report_id", "attempt", "latency_ms", "reply_text", parse_reply("reply_text").alias("_p")
-    )
+        "provider", "report_id", "attempt", "latency_ms", "reply_text", reply_variant("reply_text").alias("_v")
+    ).select("provider", "report_id", "attempt", "latency_ms", "reply_text", reply_fields("_v").alias("_p"))
     ok = F.col("_p.ok")
     cat = F.col("_p.risk_category")
     return (

@@ -35,8 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, so a rerun resumes its own state."""
-    tag = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
+    """A stable folder for one job over given inputs and this version of the code.
+
+    A rerun of the same code over the same inputs resumes its own state
+    (streaming checkpoints, published tables); a changed query starts afresh
+    instead of resuming a checkpoint written by a different plan.
+    """
+    names = [os.path.abspath(p) if "://" not in p else p for p in inputs]
+    tag = hashlib.sha1("\x00".join(names + [code_fingerprint()]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/riskledger/{job}/{tag}"
 
 
