@@ -177,3 +177,36 @@ def test_confusion_matrix_and_disagreement(spark):
     }
     rows = reviewer_disagreement(labels).collect()
     assert [(r.report_id, r.reviewers, r.categories) for r in rows] == [(0, 2, ["External Fraud", "Internal Fraud"])]
+
+
+def test_same_triggers_as_the_published_sample_run(spark):
+    # Seven made-up reports hitting the same rules as the published sample run.
+    texts = [
+        "An overnight run charged a client twice because of a batch job bug; EUR 900 returned.",
+        "A teller accessed a neighbour's account history without a business reason.",
+        "The core banking system was down for two hours in the Brno branch.",
+        "Phishing messages tricked a cashier into sharing a one-time code.",
+        "Customer complaint about an unsuitable savings product sold to a pensioner.",
+        "Flooding in the basement damaged the archive of the Graz branch.",
+        "A clerk re-keyed a payment by hand with one zero too many.",
+    ]
+    records = classify_records(reports_df(spark, texts))
+    got = [(r.risk_category, r.severity) for r in records.orderBy("report_id").collect()]
+    assert got == [
+        ("Execution, Delivery & Process Management", "Medium"),
+        ("Internal Fraud", "Medium"),
+        ("Business Disruption & System Failures", "High"),
+        ("External Fraud", "High"),
+        ("Clients, Products & Business Practices", "Medium"),
+        ("Damage to Physical Assets", "High"),
+        ("Execution, Delivery & Process Management", "Medium"),
+    ]
+    summary = report_batch_summary(records).collect()[0].summary_text
+    assert summary == "\n".join(
+        [
+            "Processed 7 incident report(s).",
+            "Most common risk category: Execution, Delivery & Process Management (2 incident(s)).",
+            "3 of 7 flagged High/Critical severity — recommend prioritized review.",
+            "Estimated total financial exposure across the batch: EUR 360,000.",
+        ]
+    )
