@@ -28,6 +28,12 @@ DEFAULT_RATES = {
 
 IMPOSSIBLE_DATE = "31/02/2025"
 
+# Workflow states drawn for replica rows, with their weights.
+STATUS_WEIGHTS = [("Open", 0.15), ("In Progress", 0.20), ("Closed", 0.65)]
+
+# Spread of the log-normal factor applied to replica amounts.
+AMOUNT_SIGMA = 0.6
+
 
 def uniform(seed: int, field: str) -> Column:
     """A deterministic uniform draw in [0, 1) per source row, replica and field (copies share it)."""
@@ -46,6 +52,14 @@ def weighted_choice(u: Column, choices: list[tuple[str, float]]) -> Column:
     return last if expr is None else expr.otherwise(last)
 
 
+def lognormal_factor(seed: int, field: str, sigma: float) -> Column:
+    """exp(sigma * z) for a standard normal z from two uniform draws (Box-Muller)."""
+    u1 = F.greatest(uniform(seed, f"{field}:1"), F.lit(1e-12))
+    u2 = uniform(seed, f"{field}:2")
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
+    return F.exp(F.lit(sigma) * z)
+
+
 def messy_case(c: Column, seed: int, field: str, rates: dict) -> Column:
     """Upper-case, lower-case or pad a text value at the given rates."""
     u = uniform(seed, f"case:{field}")
@@ -56,9 +70,10 @@ def messy_case(c: Column, seed: int, field: str, rates: dict) -> Column:
 def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1, rates: dict | None = None) -> DataFrame:
     """Turn typed incident records into a messy raw export.
 
-    ``replicas`` multiplies the size (each replica gets its own incident ids);
-    a ``duplicate`` share of rows is exported again with a new ``_seq`` and a
-    later export time.  Case and padding defects hit unit and category,
+    ``replicas`` multiplies the size: replica 0 keeps each record's values,
+    further replicas get their own incident ids, a weighted status draw and
+    the amount times a log-normal factor.  A ``duplicate`` share of rows is
+    exported again with a new ``_seq`` and a later export time.  Case and padding defects hit unit and category,
     impossible dates the occurrence date, blanks the amount and report date.
     """
     r = dict(DEFAULT_RATES, **(rates or {}))
@@ -75,10 +90,15 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
     lag = F.floor(uniform(seed, "lag") * 13).cast("int")
     reported_date = F.date_format(F.date_add(F.try_to_date(F.col("date_occurred"), "yyyy-MM-dd"), lag), "yyyy-MM-dd")
     reported = F.when(uniform(seed, "blank_report_date") < r["blank_report_date"], F.lit("")).otherwise(F.coalesce(reported_date, F.lit("")))
+    replica = F.col("_replica") > 0
+    base_amount = F.when(replica, F.round(F.col("financial_impact_eur") * lognormal_factor(seed, "amount", AMOUNT_SIGMA), 2)).otherwise(
+        F.col("financial_impact_eur")
+    )
     amount = F.when(
-        (uniform(seed, "blank_amount") < r["blank_amount"]) | F.col("financial_impact_eur").isNull(), F.lit("")
-    ).otherwise(F.format_string("%.2f", F.col("financial_impact_eur")))
-    closed = F.col("status") == "Closed"
+        (uniform(seed, "blank_amount") < r["blank_amount"]) | base_amount.isNull(), F.lit("")
+    ).otherwise(F.format_string("%.2f", base_amount))
+    status = F.when(replica, weighted_choice(uniform(seed, "status"), STATUS_WEIGHTS)).otherwise(F.col("status"))
+    closed = status == "Closed"
     resolution = F.when(closed, (F.floor(uniform(seed, "resolution") * 120) + 1).cast("int").cast("string")).otherwise(F.lit(""))
     role = weighted_choice(uniform(seed, "role"), [(x, 1.0) for x in REPORTER_ROLES])
     control = F.when(uniform(seed, "control") < r["control_failure"], F.lit("True")).otherwise(F.lit("False"))
@@ -101,7 +121,7 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
         description.alias("description"),
         F.col("severity"),
         amount.alias("financial_impact_eur"),
-        F.col("status"),
+        status.alias("status"),
         resolution.alias("resolution_days"),
         role.alias("reported_by_role"),
         control.alias("control_failure"),

@@ -1,7 +1,7 @@
 """Export cleaning job: raw export -> fact table, gold summary, clean CSV and audit."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskledger.functions.money import exact_sum_or_zero
 from riskledger.operators.cleaning import drop_undated, first_per_key, impute_median_exact, standardize_export_rows
@@ -45,7 +45,7 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
 
 
 def _one_row(audit: DataFrame, totals: DataFrame) -> DataFrame:
-    """Put the one-row audit and the one-row total side by side."""
-    a = audit.withColumn("_k", F.lit(1))
-    t = totals.withColumn("_k", F.lit(1))
-    return a.join(t, "_k").drop("_k")
+    """Put the one-row audit and the one-row total side by side (two single rows, no join)."""
+    a, t = audit.collect()[0], totals.collect()[0]
+    schema = T.StructType(list(audit.schema.fields) + list(totals.schema.fields))
+    return audit.sparkSession.createDataFrame([tuple(a) + tuple(t)], schema)

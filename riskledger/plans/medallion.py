@@ -80,9 +80,11 @@ def silver_audit(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("financial_impact_eur").isNull()).alias("amounts_still_null"),
         F.count_if(~F.col("region").eqNullSafe(F.col("_raw_region"))).alias("regions_changed"),
     )
-    bronze_count = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    joined = bronze_count.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    return joined.select(
+    bronze_rows = bronze.agg(F.count(F.lit(1))).collect()[0][0]
+    return counts.select(
+        F.lit(bronze_rows).cast("long").alias("bronze_rows"),
+        "*",
+    ).select(
         "bronze_rows",
         (F.col("bronze_rows") - F.col("silver_rows")).alias("duplicates_removed"),
         "silver_rows",

@@ -137,3 +137,12 @@ def test_synthetic_export_defects(spark, sf001):
     assert cats <= {r.risk_category for r in records.select("risk_category").distinct().collect()}
     again = inject_export_defects(records.repartition(3), seed=11, replicas=2)
     assert messy.exceptAll(again).count() == 0
+
+
+def test_synthetic_replicas_draw_status_and_amounts(spark, sf001):
+    records = jobs.records(spark, sf001)
+    messy = inject_export_defects(records, seed=3, replicas=3).where(F.col("incident_id").endswith("-2")).cache()
+    shares = {r.status: r["count"] / messy.count() for r in messy.groupBy("status").count().collect()}
+    assert abs(shares["Closed"] - 0.65) < 0.03 and abs(shares["Open"] - 0.15) < 0.03
+    amounts = standardize_export_rows(messy).where(F.col("financial_impact_eur") > 0)
+    assert amounts.count() > 0.8 * messy.count()
