@@ -338,18 +338,23 @@ def classify_report_batch(spark, data_dir):
 # ---------------------------------------------------------------- learned classifier and model calls
 
 def train_report_classifier(spark, data_dir):
-    """Fit on labels of reports whose id mod 5 is not 0; predict every report."""
-    from riskledger.operators.text_model import train_report_classifier as train
+    """Fit on labels of reports whose id mod 5 is not 0 (the rest are held out); predict every report.
 
-    predictions, _ = train(incident_reports(spark, data_dir), labels(spark, data_dir))
-    return predictions
+    The model, its held-out accuracy and the predictions are saved.
+    """
+    from riskledger.plans.classifier import run_train_report_classifier
+
+    out = job_dir(spark, "train_report_classifier", data_dir)
+    return run_train_report_classifier(incident_reports(spark, data_dir), labels(spark, data_dir), out)
 
 
 def call_hosted_model(spark, data_dir):
-    """Send every report to the configured hosted model (none here: every call logs an error)."""
-    from riskledger.operators.hosted_model import call_hosted_model as call
+    """Send every report to the configured hosted model and save the call log (no model is configured
+    here, so every call is logged as an error)."""
+    from riskledger.plans.classifier import run_model_calls
 
-    return call(incident_reports(spark, data_dir))
+    out = job_dir(spark, "call_hosted_model", data_dir)
+    return run_model_calls(incident_reports(spark, data_dir), out)
 
 
 # ---------------------------------------------------------------- data quality and export history

@@ -8,16 +8,22 @@ never enter the query plan) returning an object with ``provider`` and
 each attempt is logged as a row, with the reply or the error.
 """
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from riskledger.schemas import REPLY_LOG_SCHEMA
 from riskledger.vocab import SYSTEM_PROMPT
 
 
+# Ship this module's code with each task, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class UnconfiguredClient:
     """A client that fails every call: no hosted model is set up."""
 

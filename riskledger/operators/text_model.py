@@ -86,12 +86,14 @@ def holdout_accuracy(predictions: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def train_report_classifier(reports: DataFrame, labels: DataFrame, modulus: int = 5) -> tuple[DataFrame, float | None]:
-    """Fit on non-held-out labels and predict every report; return (predictions, held-out accuracy)."""
+def train_report_classifier(reports: DataFrame, labels: DataFrame, modulus: int = 5, return_model: bool = False):
+    """Fit on non-held-out labels and predict every report; return (predictions, held-out accuracy[, model])."""
     train_labels, held_out = holdout_split(labels, modulus)
     training = train_labels.select("report_id", "risk_category").join(reports.select("report_id", "incident_text"), "report_id")
     model = fit_text_classifier(training)
     predictions = predict_categories(model, reports)
     accuracy = holdout_accuracy(predictions, held_out).collect()[0].accuracy
     log.info("held-out accuracy of the report classifier: %s", accuracy)
+    if return_model:
+        return predictions, accuracy, model
     return predictions, accuracy

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 
 from riskledger.operators.classification import classify_records, report_batch_summary, report_digest_lines
+from riskledger.operators.hosted_model import call_hosted_model, unconfigured_client
 from riskledger.operators.model_replies import classify_reports_with_model
+from riskledger.operators.text_model import train_report_classifier
 from riskledger.sources.tables import write_json_records, write_table
 
 log = logging.getLogger(__name__)
@@ -33,3 +35,21 @@ def run_classify_with_model(reports: DataFrame, replies: DataFrame, out_dir: str
     records = write_table(classify_reports_with_model(reports, replies), f"{out_dir}/classified", fmt)
     write_json_records(records.drop("report_id"), f"{out_dir}/classified_json")
     return records
+
+
+def run_model_calls(reports: DataFrame, out_dir: str, client_factory=unconfigured_client, parallel_calls: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Call the hosted model for every report once and save the call log before anything reads it.
+
+    Later steps (parsing, fallback) read the saved log, so a second action or
+    a retried downstream task never calls the model again.
+    """
+    return write_table(call_hosted_model(reports, client_factory, parallel_calls=parallel_calls), f"{out_dir}/model_calls", fmt)
+
+
+def run_train_report_classifier(reports: DataFrame, labels: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Fit the text classifier, save the model, the held-out accuracy and the predictions; return the predictions."""
+    predictions, accuracy, model = train_report_classifier(reports, labels, return_model=True)
+    model.write().overwrite().save(f"{out_dir}/model")
+    spark = reports.sparkSession
+    write_table(spark.createDataFrame([(accuracy,)], "holdout_accuracy double"), f"{out_dir}/holdout_accuracy", fmt)
+    return write_table(predictions, f"{out_dir}/predictions", fmt)
