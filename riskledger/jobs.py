@@ -8,6 +8,8 @@ tables or keep streaming state write under the session's shared checkpoint
 folder (see :mod:`riskledger.sources.workspace`).
 """
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,25 @@ def _signature(spark: SparkSession, data_dir: str, job: str) -> str:
     return input_signature(spark, [table_path(data_dir, "incident_records")])
 
 
+_PUBLISH_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(folder: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _PUBLISH_LOCKS.setdefault(folder, threading.Lock())
+
+
 def _run_publishing_job(spark: SparkSession, data_dir: str, job: str) -> dict:
     out = job_dir(spark, job, data_dir)
+    with _lock_for(out):
+        return _publish(spark, data_dir, job, out)
+
+
+def _publish(spark: SparkSession, data_dir: str, job: str, out: str) -> dict:
     signature = _signature(spark, data_dir, job)
+    # Invalidate first: a run stopped half-way leaves the tables marked stale.
+    write_marker(spark, f"{out}/_inputs", "building")
     if job == "etl_clean_export":
         tables = etl.run_etl_clean_export(raw_export(spark, data_dir), out, AS_OF)
     else:
@@ -83,9 +101,15 @@ def _run_publishing_job(spark: SparkSession, data_dir: str, job: str) -> dict:
 
 
 def _published(spark: SparkSession, data_dir: str, job: str, table: str) -> DataFrame:
+    """A table of a publishing job, rebuilt first when the job's marker does not match its inputs.
+
+    Rebuilds are serialised per output folder, so concurrent reports in one
+    session do not publish the same tables twice at once.
+    """
     out = job_dir(spark, job, data_dir)
-    if read_marker(spark, f"{out}/_inputs") != _signature(spark, data_dir, job):
-        _run_publishing_job(spark, data_dir, job)
+    with _lock_for(out):
+        if read_marker(spark, f"{out}/_inputs") != _signature(spark, data_dir, job):
+            _publish(spark, data_dir, job, out)
     return spark.read.parquet(f"{out}/{table}")
 
 
