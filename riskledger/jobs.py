@@ -492,3 +492,8 @@ def quarantine_reason_counts(spark, data_dir):
     from riskledger.operators.quality import quarantine_invalid_rows as quarantined, reason_counts
 
     return reason_counts(quarantined(raw_export(spark, data_dir)))
+
+
+def model_label_confusion_matrix(spark, data_dir):
+    """Reviewer label category against the parsed model category, label rows per pair."""
+    return model_replies.model_label_confusion_matrix(replies(spark, data_dir), labels(spark, data_dir))

@@ -93,3 +93,19 @@ def model_rule_agreement(reports: DataFrame, replies: DataFrame) -> DataFrame:
         .withColumn("agree_rate", (F.col("agree") / F.col("reports")).cast("double"))
         .orderBy("rule_category")
     )
+
+
+def model_label_confusion_matrix(replies: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label rows per (reviewer category, parsed model category) pair, over reports with a usable reply.
+
+    The model category is that of each report's highest-attempt reply, null
+    categories included; reports without a usable reply are left out.
+    """
+    latest = latest_parsed_reply(replies).where(F.col("ok")).select("report_id", F.col("risk_category").alias("model_category"))
+    return (
+        labels.select("report_id", F.col("risk_category").alias("label_category"))
+        .join(latest, "report_id")
+        .groupBy("label_category", "model_category")
+        .agg(F.count(F.lit(1)).alias("labels"))
+        .orderBy("label_category", F.col("model_category").asc_nulls_first())
+    )
