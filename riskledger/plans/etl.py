@@ -1,12 +1,13 @@
 """Export cleaning job: raw export -> fact table, gold summary, clean CSV and audit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskledger.functions.money import exact_sum_or_zero
 from riskledger.operators.cleaning import drop_undated, first_per_key, impute_median_exact, standardize_export_rows
 from riskledger.operators.enrich import DERIVED_COLUMNS, derive_incident_fields
-from riskledger.operators.reports import cleaning_audit, gold_monthly_summary
+from riskledger.operators.reports import gold_monthly_summary
 from riskledger.sources.tables import register_table, write_csv, write_table
 from riskledger.vocab import RAW_TEXT_COLUMNS
 
@@ -17,7 +18,12 @@ def build_fact(raw: DataFrame, as_of: str) -> DataFrame:
     """Fact rows: standardise, drop undated rows, fill amounts with exact medians
     (copies included, before de-duplication), keep the lowest-_seq row of each
     incident, then derive scores, lags, periods and age."""
-    dated = drop_undated(standardize_export_rows(raw))
+    return fact_from_standardized(standardize_export_rows(raw), as_of)
+
+
+def fact_from_standardized(standardized: DataFrame, as_of: str) -> DataFrame:
+    """The fact rows of already standardised export rows (see :func:`build_fact`)."""
+    dated = drop_undated(standardized)
     filled = impute_median_exact(dated).drop("imputed")
     first = first_per_key(filled, "incident_id", "_seq")
     return derive_incident_fields(first, as_of).select(*FACT_COLUMNS)
@@ -32,20 +38,41 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
     Each output is committed whole by Spark's commit protocol; a rerun
     replaces every output, so a stopped run leaves nothing half-written.
     """
-    fact = write_table(build_fact(raw, as_of), f"{out_dir}/fact_incidents", fmt)
+    observed = Observation("export_rows")
+    standardized = standardize_export_rows(raw).observe(
+        observed,
+        F.count(F.lit(1)).alias("rows_loaded"),
+        F.count_if(F.col("date_occurred").isNull()).alias("dropped_bad_date"),
+    )
+    fact = write_table(fact_from_standardized(standardized, as_of), f"{out_dir}/fact_incidents", fmt)
     gold = write_table(gold_monthly_summary(fact), f"{out_dir}/gold_monthly_summary", fmt)
     write_csv(fact.orderBy("date_occurred", "incident_id"), f"{out_dir}/clean_csv")
-    audit = cleaning_audit(standardize_export_rows(raw))
-    totals = fact.agg(exact_sum_or_zero("financial_impact_eur").alias("total_impact_eur"))
-    report = write_table(_one_row(audit, totals), f"{out_dir}/cleaning_report", fmt)
+    report = write_table(_audit_report(raw.sparkSession, observed.get, fact), f"{out_dir}/cleaning_report", fmt)
     if register:
         register_table(raw.sparkSession, "fact_incidents", f"{out_dir}/fact_incidents", fmt)
         register_table(raw.sparkSession, "gold_monthly_summary", f"{out_dir}/gold_monthly_summary", fmt)
     return {"fact": fact, "gold": gold, "report": report}
 
 
-def _one_row(audit: DataFrame, totals: DataFrame) -> DataFrame:
-    """Put the one-row audit and the one-row total side by side (two single rows, no join)."""
-    a, t = audit.collect()[0], totals.collect()[0]
-    schema = T.StructType(list(audit.schema.fields) + list(totals.schema.fields))
-    return audit.sparkSession.createDataFrame([tuple(a) + tuple(t)], schema)
+AUDIT_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("dropped_bad_date", T.LongType()),
+        T.StructField("dropped_duplicates", T.LongType()),
+        T.StructField("rows_kept", T.LongType()),
+        T.StructField("total_impact_eur", T.DoubleType()),
+    ]
+)
+
+
+def _audit_report(spark, observed: dict, fact: DataFrame) -> DataFrame:
+    """The cleaning audit from metrics observed while the fact table was written.
+
+    Rows loaded and undated rows are counted as the export streams through
+    the standardisation; every dated row that is not in the fact table was a
+    repeat of an incident, so no second pass over the export is needed.
+    """
+    totals = fact.agg(F.count(F.lit(1)).alias("rows_kept"), exact_sum_or_zero("financial_impact_eur").alias("total")).collect()[0]
+    loaded, undated = int(observed["rows_loaded"]), int(observed["dropped_bad_date"])
+    row = (loaded, undated, loaded - undated - totals.rows_kept, totals.rows_kept, totals.total)
+    return spark.createDataFrame([row], AUDIT_REPORT_SCHEMA)
