@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskledger.operators.classification import classify_records, report_batch_summary, report_digest_lines
 from riskledger.operators.hosted_model import call_hosted_model, unconfigured_client
 from riskledger.operators.model_replies import classify_reports_with_model
-from riskledger.operators.text_model import train_report_classifier
+from riskledger.operators.text_model import fit_text_classifier, holdout_accuracy, holdout_split, predict_categories
 from riskledger.sources.tables import write_json_records, write_table
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,11 @@ def run_model_calls(reports: DataFrame, out_dir: str, client_factory=unconfigure
 
 def run_train_report_classifier(reports: DataFrame, labels: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Fit the text classifier, save the model, the held-out accuracy and the predictions; return the predictions."""
-    predictions, accuracy, model = train_report_classifier(reports, labels, return_model=True)
+    train_labels, held_out = holdout_split(labels)
+    training = train_labels.select("report_id", "risk_category").join(reports.select("report_id", "incident_text"), "report_id")
+    model = fit_text_classifier(training)
     model.write().overwrite().save(f"{out_dir}/model")
-    spark = reports.sparkSession
-    write_table(spark.createDataFrame([(accuracy,)], "holdout_accuracy double"), f"{out_dir}/holdout_accuracy", fmt)
-    return write_table(predictions, f"{out_dir}/predictions", fmt)
+    predictions = write_table(predict_categories(model, reports), f"{out_dir}/predictions", fmt)
+    accuracy = write_table(holdout_accuracy(predictions, held_out), f"{out_dir}/holdout_accuracy", fmt)
+    log.info("held-out accuracy of the report classifier: %s", accuracy.collect()[0].accuracy)
+    return predictions
