@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.parsing import control_flag, decimal_number, iso_date, lenient_date
 from riskledger.functions.text import canonical_category, null_if_missing, title_case, trim_unicode
-from riskledger.operators.lookup import attach_stats
+from riskledger.operators.lookup import attach_stats, bounded_broadcast
+from riskledger.operators.median import group_medians
 from riskledger.vocab import RAW_TEXT_COLUMNS, TRIMMED_COLUMNS
 
 IMPUTE_KEYS = ["risk_category", "severity"]
@@ -60,18 +61,16 @@ def drop_undated(df: DataFrame) -> DataFrame:
 def median_table(df: DataFrame, value: str = "financial_impact_eur", keys: list[str] = IMPUTE_KEYS) -> DataFrame:
     """Per group with all keys non-null: known and missing counts and the exact median.
 
-    ``median`` keeps a value-to-count map per group and merges it map-side,
-    so each group costs memory in proportion to its distinct values only.
+    The median is found by selection (see :mod:`riskledger.operators.median`),
+    so no task holds a whole group's values however large the group.
     """
-    return (
+    counts = (
         df.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
         .groupBy(*keys)
-        .agg(
-            F.count(value).alias("known_count"),
-            F.count_if(F.col(value).isNull()).alias("missing_count"),
-            F.median(value).alias("median_impact"),
-        )
+        .agg(F.count(value).alias("known_count"), F.count_if(F.col(value).isNull()).alias("missing_count"))
     )
+    medians = group_medians(df, value, keys).select(*keys, F.col("median").alias("median_impact"))
+    return counts.join(bounded_broadcast(medians), keys, "left")
 
 
 def impute_median_exact(df: DataFrame, value: str = "financial_impact_eur", keys: list[str] = IMPUTE_KEYS) -> DataFrame:
@@ -80,7 +79,7 @@ def impute_median_exact(df: DataFrame, value: str = "financial_impact_eur", keys
     Adds ``imputed``: true exactly when a null was filled.  Rows whose keys
     are null, or whose group has no known value, keep null.
     """
-    stats = median_table(df, value, keys).where(F.col("median_impact").isNotNull()).select(*keys, F.col("median_impact").alias("_fill"))
+    stats = group_medians(df, value, keys).select(*keys, F.col("median").alias("_fill"))
     joined = attach_stats(df, stats, keys)
     filled = F.coalesce(F.col(value), F.col("_fill"))
     return (

@@ -70,10 +70,13 @@ FROM trimmed
 IMPUTED_EXPORT_SQL = f"""
 WITH std AS ({STANDARDIZED_EXPORT_SQL}),
 dated AS (SELECT * FROM std WHERE date_occurred IS NOT NULL),
-medians AS (
-  SELECT risk_category, severity, quantile_cont(financial_impact_eur, 0.5) AS median_impact
+sorted_amounts AS (
+  SELECT risk_category, severity, list_sort(list(financial_impact_eur)) AS v, count(financial_impact_eur) AS n
   FROM dated WHERE risk_category IS NOT NULL AND severity IS NOT NULL
   GROUP BY risk_category, severity
+),
+medians AS (
+  SELECT risk_category, severity, (v[(n + 1) // 2] + v[n // 2 + 1]) / 2 AS median_impact FROM sorted_amounts WHERE n > 0
 )
 SELECT d.* EXCLUDE (financial_impact_eur),
   round_even(coalesce(d.financial_impact_eur, m.median_impact) * 100, 0) / 100 AS financial_impact_eur,
@@ -86,14 +89,19 @@ SELECT _seq, incident_id, risk_category, severity, financial_impact_eur, imputed
 """
 
 IMPUTE_MEDIANS_TABLE_SQL = f"""
-WITH std AS ({STANDARDIZED_EXPORT_SQL})
-SELECT risk_category, severity,
-  count(financial_impact_eur) AS known_count,
-  count(*) - count(financial_impact_eur) AS missing_count,
-  quantile_cont(financial_impact_eur, 0.5) AS median_impact
-FROM std
-WHERE date_occurred IS NOT NULL AND risk_category IS NOT NULL AND severity IS NOT NULL
-GROUP BY risk_category, severity
+WITH std AS ({STANDARDIZED_EXPORT_SQL}),
+grouped AS (
+  SELECT risk_category, severity,
+    count(financial_impact_eur) AS known_count,
+    count(*) - count(financial_impact_eur) AS missing_count,
+    list_sort(list(financial_impact_eur)) AS v
+  FROM std
+  WHERE date_occurred IS NOT NULL AND risk_category IS NOT NULL AND severity IS NOT NULL
+  GROUP BY risk_category, severity
+)
+SELECT risk_category, severity, known_count, missing_count,
+  CASE WHEN known_count > 0 THEN (v[(known_count + 1) // 2] + v[known_count // 2 + 1]) / 2 END AS median_impact
+FROM grouped
 """
 
 
