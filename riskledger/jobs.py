@@ -110,6 +110,8 @@ def _published(spark: SparkSession, data_dir: str, job: str, table: str) -> Data
     with _lock_for(out):
         if read_marker(spark, f"{out}/_inputs") != _signature(spark, data_dir, job):
             _publish(spark, data_dir, job, out)
+    if table == "fact_incidents":
+        return spark.read.schema(etl.FACT_SCHEMA).parquet(f"{out}/{table}").select(*etl.FACT_COLUMNS)
     return spark.read.parquet(f"{out}/{table}")
 
 

@@ -13,6 +13,32 @@ from riskledger.vocab import RAW_TEXT_COLUMNS
 
 FACT_COLUMNS = RAW_TEXT_COLUMNS + DERIVED_COLUMNS
 
+# Types of the fact table's columns, in order.
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("incident_id", T.StringType()),
+        T.StructField("date_occurred", T.DateType()),
+        T.StructField("date_reported", T.DateType()),
+        T.StructField("business_unit", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("risk_category", T.StringType()),
+        T.StructField("sub_category", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("financial_impact_eur", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("resolution_days", T.DoubleType()),
+        T.StructField("reported_by_role", T.StringType()),
+        T.StructField("control_failure", T.BooleanType()),
+        T.StructField("severity_score", T.IntegerType()),
+        T.StructField("reporting_lag_days", T.IntegerType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("quarter", T.StringType()),
+        T.StructField("age_days", T.DoubleType()),
+        T.StructField("aging_bucket", T.StringType()),
+    ]
+)
+
 
 def build_fact(raw: DataFrame, as_of: str) -> DataFrame:
     """Fact rows: standardise, drop undated rows, fill amounts with exact medians
@@ -32,6 +58,8 @@ def fact_from_standardized(standardized: DataFrame, as_of: str) -> DataFrame:
 def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "parquet", register: bool = False) -> dict:
     """Publish fact_incidents and gold_monthly_summary under ``out_dir``, write a clean
     CSV ordered by date_occurred then incident_id, and return the tables and audit.
+    The fact table is partitioned by month, so month-sliced reports read only
+    their months.
     With ``register`` the fact and gold tables are also made queryable by name
     from SQL in the session catalog.
 
@@ -44,7 +72,7 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(F.col("date_occurred").isNull()).alias("dropped_bad_date"),
     )
-    fact = write_table(fact_from_standardized(standardized, as_of), f"{out_dir}/fact_incidents", fmt)
+    fact = write_table(fact_from_standardized(standardized, as_of), f"{out_dir}/fact_incidents", fmt, partition_by=["month"])
     gold = write_table(gold_monthly_summary(fact), f"{out_dir}/gold_monthly_summary", fmt)
     write_csv(fact.orderBy("date_occurred", "incident_id"), f"{out_dir}/clean_csv")
     report = write_table(_audit_report(raw.sparkSession, observed.get, fact), f"{out_dir}/cleaning_report", fmt)

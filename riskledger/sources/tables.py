@@ -78,13 +78,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Replace the table at ``path`` with ``df`` and return the table read back.
 
     The write commits only when every task has finished, so a stopped run
-    leaves no committed partial output; rerunning replaces it.
+    leaves no committed partial output; rerunning replaces it.  With
+    ``partition_by`` the rows are first range-partitioned on those columns
+    plus the first other column, so each partition value is spread over many
+    tasks (no single task writes a whole month) and readers filtering on the
+    partition columns skip the other folders.  The table is read back with
+    the original column order and types.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer_df = df
+    if partition_by:
+        spread = [c for c in df.columns if c not in partition_by][:1]
+        slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        writer_df = df.repartitionByRange(slots, *partition_by, *spread)
+    writer = writer_df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    back = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+    return back.select(*df.columns)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
@@ -109,6 +120,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def preview_layer(table: DataFrame, k: int = 10, order: str | None = "_seq") -> DataFrame:
