@@ -79,17 +79,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
     The write commits only when every task has finished, so a stopped run
     leaves no committed partial output; rerunning replaces it.  With
-    ``partition_by`` the rows are first range-partitioned on those columns
-    plus the first other column, so each partition value is spread over many
-    tasks (no single task writes a whole month) and readers filtering on the
-    partition columns skip the other folders.  The table is read back with
-    the original column order and types.
+    ``partition_by`` the rows are rebalanced on those columns first: adaptive
+    execution splits a large partition value over several tasks and merges
+    small ones, so files come out near the advisory size, and readers that
+    filter on the partition columns skip the other folders.  The table is
+    read back with the original column order and types.
     """
-    writer_df = df
-    if partition_by:
-        spread = [c for c in df.columns if c not in partition_by][:1]
-        slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        writer_df = df.repartitionByRange(slots, *partition_by, *spread)
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
