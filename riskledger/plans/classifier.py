@@ -24,6 +24,7 @@ def run_classify_report_batch(reports: DataFrame, out_dir: str, fmt: str = "parq
     write_json_records(records.drop("report_id"), f"{out_dir}/classified_json")
     digest = write_table(report_digest_lines(records), f"{out_dir}/digest_lines", fmt)
     summary = write_table(report_batch_summary(records), f"{out_dir}/batch_summary", fmt)
+    log.info("digest lines written: %d", digest.count())
     for row in summary.select("summary_text").collect():
         log.info("batch summary:\n%s", row.summary_text)
     return {"classified": records, "digest": digest, "summary": summary}

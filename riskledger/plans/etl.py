@@ -1,5 +1,7 @@
 """Export cleaning job: raw export -> fact table, gold summary, clean CSV and audit."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from riskledger.operators.reports import gold_monthly_summary
 from riskledger.sources.tables import register_table, write_csv, write_table
 from riskledger.vocab import RAW_TEXT_COLUMNS
 
+log = logging.getLogger(__name__)
+
 FACT_COLUMNS = RAW_TEXT_COLUMNS + DERIVED_COLUMNS
 
 # Types of the fact table's columns, in order.
@@ -76,6 +80,15 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
     gold = write_table(gold_monthly_summary(fact), f"{out_dir}/gold_monthly_summary", fmt)
     write_csv(fact.orderBy("date_occurred", "incident_id"), f"{out_dir}/clean_csv")
     report = write_table(_audit_report(raw.sparkSession, observed.get, fact), f"{out_dir}/cleaning_report", fmt)
+    audit = report.collect()[0]
+    log.info(
+        "export cleaned: %d rows loaded, %d dropped for an unusable date, %d repeated incidents dropped, %d kept; total impact EUR %s",
+        audit.rows_loaded,
+        audit.dropped_bad_date,
+        audit.dropped_duplicates,
+        audit.rows_kept,
+        f"{audit.total_impact_eur:,.0f}",
+    )
     if register:
         register_table(raw.sparkSession, "fact_incidents", f"{out_dir}/fact_incidents", fmt)
         register_table(raw.sparkSession, "gold_monthly_summary", f"{out_dir}/gold_monthly_summary", fmt)

@@ -1,5 +1,7 @@
 """Layered refresh: typed records -> bronze -> silver -> gold, plus outlier flags."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from riskledger.operators.outliers import flag_impact_outliers
 from riskledger.sources.tables import write_table
 from riskledger.vocab import HIGH_SEVERITIES
 
+log = logging.getLogger(__name__)
+
 SILVER_COLUMNS = [
     "risk_category",
     "severity",
@@ -121,4 +125,5 @@ def run_medallion_refresh(records: DataFrame, out_dir: str, fmt: str = "parquet"
     gold_units = write_table(gold_business_unit_summary(silver), f"{out_dir}/gold_business_unit_summary", fmt)
     flagged = flag_impact_outliers(silver)
     counts = write_table(layer_counts(bronze, silver, gold_monthly, gold_units, flagged), f"{out_dir}/layer_counts", fmt)
+    log.info("layer counts: %s", ", ".join(f"{r.layer}={r.row_count}" for r in counts.collect()))
     return {"bronze": bronze, "silver": silver, "gold_monthly": gold_monthly, "gold_units": gold_units, "flagged": flagged, "counts": counts}
