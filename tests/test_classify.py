@@ -179,8 +179,8 @@ def test_confusion_matrix_and_disagreement(spark):
     assert [(r.report_id, r.reviewers, r.categories) for r in rows] == [(0, 2, ["External Fraud", "Internal Fraud"])]
 
 
-def test_same_triggers_as_the_published_sample_run(spark):
-    # Seven made-up reports hitting the same rules as the published sample run.
+def test_seven_report_batch_labels_and_summary(spark):
+    # Seven made-up reports, covering six of the rules; two fall under execution and delivery.
     texts = [
         "An overnight run charged a client twice because of a batch job bug; EUR 900 returned.",
         "A teller accessed a neighbour's account history without a business reason.",
