@@ -43,10 +43,7 @@ SILVER_STREAM_SCHEMA = T.StructType(
 
 def silver_first_records(batch: DataFrame) -> DataFrame:
     """The lowest-_seq record per incident in a batch, with the silver rules (no imputation)."""
-    first = first_per_key(normalize_records(batch), "incident_id", "_seq")
-    return first.withColumn("severity_score", severity_score("severity", default=4)).withColumn(
-        "month", month_label("date_occurred")
-    ).select(*[f.name for f in SILVER_STREAM_SCHEMA.fields])
+    return first_per_key(silver_projection(batch), "incident_id", "_seq")
 
 
 def new_incidents(batch_first: DataFrame, ledger: BatchTable, batch_id: int) -> DataFrame:
@@ -55,22 +52,40 @@ def new_incidents(batch_first: DataFrame, ledger: BatchTable, batch_id: int) ->
     return batch_first.join(known, "incident_id", "left_anti")
 
 
-def silver_upsert_step(out_dir: str):
-    """The per-micro-batch step of :func:`stream_silver_upsert` and the table it maintains."""
-    silver = BatchTable(f"{out_dir}/silver", SILVER_STREAM_SCHEMA)
+def silver_projection(records: DataFrame) -> DataFrame:
+    """Silver columns of each record (normalised region and date, score, month), no de-duplication."""
+    normalized = normalize_records(records)
+    return normalized.withColumn("severity_score", severity_score("severity", default=4)).withColumn(
+        "month", month_label("date_occurred")
+    ).select(*[f.name for f in SILVER_STREAM_SCHEMA.fields])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        silver.write(new_incidents(silver_first_records(batch), silver, batch_id), batch_id)
 
-    return upsert, silver
+def first_record_updates(records: DataFrame) -> DataFrame:
+    """Streaming aggregate: per incident, the lowest-_seq record seen so far.
+
+    Spark keeps one state row per incident in its state store, so a
+    micro-batch looks up only the incidents it contains; in update mode each
+    batch emits the current first record of every incident it touched.
+    """
+    cols = [f.name for f in SILVER_STREAM_SCHEMA.fields]
+    projected = silver_projection(records)
+    return projected.groupBy("incident_id").agg(F.min_by(F.struct(*cols), F.col("_seq")).alias("_first")).select("_first.*")
 
 
 def stream_silver_upsert(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Insert each incident's first record into silver as records stream in; later records change nothing."""
-    upsert, silver = silver_upsert_step(out_dir)
-    stream = read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
-    run_until_done(stream.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
-    return silver.read(spark).drop("batch_id")
+    """Keep one silver row per incident, its lowest-_seq record, as records stream in.
+
+    Each batch's emitted first records go to partition ``batch_id=N`` (a
+    replayed batch rewrites its own partition); an incident touched by several
+    batches appears once per batch with the then-current first record, and
+    the table is read back keeping the lowest ``_seq`` per incident, so later
+    records of a known incident change nothing.
+    """
+    silver = BatchTable(f"{out_dir}/silver", SILVER_STREAM_SCHEMA)
+    updates = first_record_updates(read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
+    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: silver.write(batch, batch_id))
+    run_until_done(writer, f"{out_dir}/checkpoint")
+    return first_per_key(silver.read(spark).drop("batch_id"), "incident_id", "_seq")
 
 
 GOLD_DELTA_SCHEMA = T.StructType(

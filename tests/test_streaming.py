@@ -15,6 +15,16 @@ from riskledger.streaming.append import land_raw_exports, stream_classify_report
 from riskledger.streaming.incremental import silver_first_records, stream_daily_export_counts, stream_gold_monthly, stream_silver_upsert
 
 
+def lose_last_commit(checkpoint):
+    """Simulate a stop after a batch wrote its output but before the query recorded the batch as done."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
 def split_into_files(source_file, folder, order_col, parts):
     """Write the table as ``parts`` files in ``order_col`` order, oldest first, and return their paths."""
     table = pq.read_table(source_file).sort_by(order_col)
@@ -129,24 +139,18 @@ def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
 
 def test_replayed_batches_change_nothing(spark, sf001, scratch):
     """A batch processed again after a restart (its commit lost) rewrites only its own partitions."""
-    from riskledger.streaming.incremental import daily_counts_step, gold_monthly_step, silver_upsert_step
+    from riskledger.streaming.incremental import daily_counts_step, gold_monthly_step
 
     records = jobs.records(spark, sf001)
     mid = records.approxQuantile("_seq", [0.5], 0.0)[0]
     halves = [records.where(F.col("_seq") <= mid), records.where(F.col("_seq") > mid)]
 
-    upsert, silver = silver_upsert_step(f"{scratch}/silver")
     update_gold, gold_path = gold_monthly_step(f"{scratch}/gold")
     for i, half in enumerate(halves):
-        upsert(half, i)
         update_gold(half, i)
-    silver_once = rows_of(silver.read(spark))
     gold_once = rows_of(spark.read.parquet(gold_path))
-    upsert(halves[1], 1)
     update_gold(halves[1], 1)
-    assert rows_of(silver.read(spark)) == silver_once
     assert rows_of(spark.read.parquet(gold_path)) == gold_once
-    assert silver.read(spark).count() == records.select("incident_id").distinct().count()
 
     raw = jobs.raw_export(spark, sf001)
     parts = raw.randomSplit([0.5, 0.5], seed=5)
@@ -157,3 +161,30 @@ def test_replayed_batches_change_nothing(spark, sf001, scratch):
     update_counts(parts[1], 1)
     update_counts(parts[0], 0)
     assert rows_of(spark.read.parquet(counts_path)) == once
+
+
+@pytest.mark.parametrize("job", ["land", "silver", "gold", "counts"])
+def test_restart_after_an_uncommitted_batch(spark, staged, scratch, sf001, job):
+    table, order = ("incident_records", "_seq") if job in ("silver", "gold") else ("raw_incidents", "_seq")
+    files, landing = staged(table, order, parts=3)
+    out = f"{scratch}/{job}"
+
+    def run():
+        if job == "land":
+            return land_raw_exports(spark, landing, f"{out}/bronze", f"{out}/checkpoint", 1)
+        if job == "silver":
+            return stream_silver_upsert(spark, landing, out, 1)
+        if job == "gold":
+            return stream_gold_monthly(spark, landing, out, 1)
+        return stream_daily_export_counts(spark, landing, out, 1)
+
+    arrive(files, landing, 2)
+    run()
+    assert lose_last_commit(f"{out}/checkpoint") == 1
+    arrive(files, landing, 3)
+    replayed = rows_of(run())
+
+    clean_out = f"{scratch}/{job}_clean"
+    out, first_out = clean_out, out
+    clean = rows_of(run())
+    assert replayed == clean
