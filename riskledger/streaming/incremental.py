@@ -201,57 +201,55 @@ def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_file
     return spark.read.parquet(gold_path)
 
 
-SEQ_LEDGER_SCHEMA = T.StructType([T.StructField("export_date", T.DateType()), T.StructField("_seq", T.LongType())])
-INCIDENT_LEDGER_SCHEMA = T.StructType([T.StructField("export_date", T.DateType()), T.StructField("incident_id", T.StringType())])
-COUNT_DELTA_SCHEMA = T.StructType(
+COUNT_UPDATE_SCHEMA = T.StructType(
     [T.StructField("export_date", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("incidents", T.LongType())]
 )
 
 
-def daily_counts_step(out_dir: str):
-    """The per-micro-batch step of :func:`stream_daily_export_counts` and the counts table path.
+def daily_count_updates(rows: DataFrame) -> DataFrame:
+    """Streaming aggregate: per UTC export date, distinct _seq values and distinct incidents so far.
 
-    No watermark: a row counts however late it arrives.  Each batch records
-    only pairs not seen in earlier batches, so counts never double, and a
-    replayed batch rewrites its own partitions only.
+    Every row contributes a ('row', date, _seq) and an ('incident', date,
+    incident_id) pair; the state store drops pairs seen before (rows sharing
+    a _seq are copies, so a _seq has one export date), and the remaining
+    pairs are counted per date.  No watermark: a row counts however late it
+    arrives.  In update mode each batch emits the cumulative counts of the
+    dates it touched.
     """
-    seqs = BatchTable(f"{out_dir}/seen_rows", SEQ_LEDGER_SCHEMA)
-    incidents = BatchTable(f"{out_dir}/seen_incidents", INCIDENT_LEDGER_SCHEMA)
-    deltas = BatchTable(f"{out_dir}/count_deltas", COUNT_DELTA_SCHEMA)
-    counts_path = f"{out_dir}/daily_export_counts"
+    pairs = rows.select(
+        utc_date("exported_at").alias("export_date"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("row").alias("kind"), F.col("_seq").cast("string").alias("key")),
+                F.struct(F.lit("incident").alias("kind"), F.col("incident_id").alias("key")),
+            )
+        ).alias("_p"),
+    ).select("export_date", "_p.kind", "_p.key")
+    return (
+        pairs.dropDuplicates(["kind", "export_date", "key"])
+        .groupBy("export_date")
+        .agg(F.count_if(F.col("kind") == "row").alias("rows"), F.count_if(F.col("kind") == "incident").alias("incidents"))
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = batch.select(utc_date("exported_at").alias("export_date"), "_seq", "incident_id")
-        new_seq = dated.select("export_date", "_seq").dropDuplicates(["_seq"]).join(
-            seqs.before(spark, batch_id).select("_seq"), "_seq", "left_anti"
-        ).persist()
-        new_inc = dated.select("export_date", "incident_id").dropDuplicates().join(
-            incidents.before(spark, batch_id).select("export_date", "incident_id"), ["export_date", "incident_id"], "left_anti"
-        ).persist()
-        seqs.write(new_seq, batch_id)
-        incidents.write(new_inc, batch_id)
-        row_counts = new_seq.groupBy("export_date").agg(F.count(F.lit(1)).alias("rows"))
-        inc_counts = new_inc.groupBy("export_date").agg(F.count(F.lit(1)).alias("incidents"))
-        deltas.write(
-            row_counts.join(inc_counts, "export_date", "full").select(
-                "export_date", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("incidents", F.lit(0)).alias("incidents")
-            ),
-            batch_id,
-        )
-        new_seq.unpersist()
-        new_inc.unpersist()
-        totals = deltas.read(spark).groupBy("export_date").agg(
-            F.sum("rows").cast("long").alias("rows"), F.sum("incidents").cast("long").alias("incidents")
-        )
-        write_table(totals.orderBy("export_date"), counts_path)
 
-    return update, counts_path
+def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per UTC export date, distinct rows (_seq) and distinct incidents, kept current as rows arrive.
+
+    Each batch's updated counts go to partition ``batch_id=N`` (a replayed
+    batch rewrites its own partition) and the served table, the latest
+    (largest, as counts only grow) count of every date, is rewritten; it has
+    one row per date, so the rewrite stays small.
+    """
+    updates = BatchTable(f"{out_dir}/count_updates", COUNT_UPDATE_SCHEMA)
+    counts_path = f"{out_dir}/daily_export_counts"
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        updates.write(batch, batch_id)
+        latest = updates.read(batch.sparkSession).groupBy("export_date").agg(
+            F.max("rows").alias("rows"), F.max("incidents").alias("incidents")
+        )
+        write_table(latest.orderBy("export_date"), counts_path)
 
-def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per UTC export date, distinct rows (_seq) and distinct incidents, updated as rows arrive."""
-    update, counts_path = daily_counts_step(out_dir)
     stream = read_stream(spark, source, RAW_EXPORT_SCHEMA, max_files_per_trigger)
-    run_until_done(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
+    run_until_done(daily_count_updates(stream).writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
     return spark.read.parquet(counts_path)

@@ -123,6 +123,7 @@ def test_stream_gold_monthly_matches_batch_gold(spark, staged, scratch, sf001):
 
 
 def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
+    # Files arrive in export order, so later files repeat incidents and _seq values of earlier ones.
     files, landing = staged("raw_incidents", "exported_at")
     arrive(files, landing, 1)
     stream_daily_export_counts(spark, landing, f"{scratch}/counts", 1)
@@ -139,7 +140,7 @@ def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
 
 def test_replayed_batches_change_nothing(spark, sf001, scratch):
     """A batch processed again after a restart (its commit lost) rewrites only its own partitions."""
-    from riskledger.streaming.incremental import daily_counts_step, gold_monthly_step
+    from riskledger.streaming.incremental import gold_monthly_step
 
     records = jobs.records(spark, sf001)
     mid = records.approxQuantile("_seq", [0.5], 0.0)[0]
@@ -152,15 +153,6 @@ def test_replayed_batches_change_nothing(spark, sf001, scratch):
     update_gold(halves[1], 1)
     assert rows_of(spark.read.parquet(gold_path)) == gold_once
 
-    raw = jobs.raw_export(spark, sf001)
-    parts = raw.randomSplit([0.5, 0.5], seed=5)
-    update_counts, counts_path = daily_counts_step(f"{scratch}/counts")
-    update_counts(parts[0], 0)
-    update_counts(parts[1], 1)
-    once = rows_of(spark.read.parquet(counts_path))
-    update_counts(parts[1], 1)
-    update_counts(parts[0], 0)
-    assert rows_of(spark.read.parquet(counts_path)) == once
 
 
 @pytest.mark.parametrize("job", ["land", "silver", "gold", "counts"])
