@@ -1,9 +1,15 @@
-"""Stateful streaming jobs kept exactly once with per-batch tables.
-
-Each job runs ``foreachBatch``; a batch's new facts go into partition
-``batch_id=N`` of a ledger (replaced on replay), and the served table is
-rebuilt from small per-batch deltas, so one micro-batch costs work in
-proportion to the batch and the number of groups, not the whole history.
+"""Stateful streaming jobs, exactly once across stops and restarts.
+
+* Silver upsert and daily export counts keep their per-key state in Spark's
+  state store (a streaming ``min_by`` aggregate; deduplicated pairs counted
+  per date), so a micro-batch looks up only the keys it contains.
+* The monthly gold table runs ``foreachBatch``: a batch's new facts go into
+  partition ``batch_id=N`` of small ledgers (replaced when a batch is
+  replayed), and the gold table is rebuilt from per-batch deltas and
+  mergeable quantile sketches.
+
+Every job writes its emitted rows per batch into ``batch_id=N`` partitions,
+so a batch replayed after a lost commit rewrites its own output only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
