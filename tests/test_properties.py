@@ -83,3 +83,59 @@ def test_lenient_date_matches_calendar(spark, values):
 def test_canonical_category_ignores_case(spark, values):
     lookup = {c.lower(): c for c in BASEL_CATEGORIES}
     assert run(spark, values, canonical_category) == [lookup.get(v.lower(), v) for v in values]
+
+
+# Replies below are made up for the test: JSON-like texts around the six classification keys.
+_KEYS = ["risk_category", "severity", "estimated_financial_impact_eur", "recommended_action", "key_entities", "rationale", "other"]
+_SCALARS = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-10**6, 10**6),
+    st.text(alphabet="abc 12.,-eE€", max_size=8),
+)
+_VALUES = st.one_of(_SCALARS, st.lists(_SCALARS, max_size=3))
+# Floats only where a number is read as a number: the text form of a float in
+# a text field (0.0 or 0) is not part of the parse rules.
+_IMPACTS = st.one_of(
+    _VALUES,
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.dictionaries(st.sampled_from(["a", "b"]), _SCALARS, max_size=2),
+)
+
+
+@st.composite
+def replies(draw):
+    import json
+
+    obj = draw(st.dictionaries(st.sampled_from([k for k in _KEYS if k != "key_entities"]), _VALUES, max_size=6))
+    if draw(st.booleans()):
+        obj["estimated_financial_impact_eur"] = draw(_IMPACTS)
+    if draw(st.booleans()):
+        # key_entities is a list of texts (or null); other shapes have no defined text form.
+        obj["key_entities"] = draw(st.one_of(st.none(), st.lists(st.one_of(st.none(), st.text(alphabet="ab €1", max_size=5)), max_size=3)))
+    body = json.dumps(obj, ensure_ascii=draw(st.booleans()))
+    shape = draw(st.sampled_from(["bare", "prose", "fence", "cut", "two", "single", "nan"]))
+    if shape == "prose":
+        return f"Here is the answer: {body} Thanks."
+    if shape == "fence":
+        return f"```json\n{body}\n```"
+    if shape == "cut":
+        return body[: max(1, len(body) // 2)]
+    if shape == "two":
+        return f"{body} {body}"
+    if shape == "single":
+        return body.replace('"', "'")
+    if shape == "nan" and obj:
+        return body[:-1] + ', "x": NaN}'
+    return body
+
+
+@SETTINGS
+@given(texts=st.lists(replies(), min_size=1, max_size=30))
+def test_reply_parsing_matches_python_json(spark, texts):
+    from riskledger.operators.model_replies import parse_model_replies
+    from test_replies import _compare
+
+    rows = [(i, 1, "vendor_a", 1, t, None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "report_id long, attempt int, provider string, latency_ms long, reply_text string, error string")
+    _compare(parse_model_replies(df).collect(), {(i, 1): t for i, t in enumerate(texts)})

@@ -55,7 +55,7 @@ def python_parse(reply):
         v = data[key]
         if v is None or isinstance(v, str):
             return v
-        return json.dumps(v, separators=(",", ":"))
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
     entities = data.get("key_entities", [])
     return {
