@@ -180,3 +180,30 @@ def test_restart_after_an_uncommitted_batch(spark, staged, scratch, sf001, job):
     out, first_out = clean_out, out
     clean = rows_of(run())
     assert replayed == clean
+
+
+def test_streams_on_the_odd_tables_equal_batch(spark, scratch, data_root):
+    odd = f"{data_root}/odd"
+    files = split_into_files(f"{odd}/incident_records.parquet", f"{scratch}/parts", "_seq", 3)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    arrive(files, landing, 1)
+    stream_silver_upsert(spark, landing, f"{scratch}/silver", 1)
+    arrive(files, landing, 3)
+    out = stream_silver_upsert(spark, landing, f"{scratch}/silver", 1)
+    batch = silver_first_records(jobs.records(spark, odd))
+    assert out.count() == batch.count()
+    assert out.exceptAll(batch.select(*out.columns)).count() == 0
+
+    raw_files = split_into_files(f"{odd}/raw_incidents.parquet", f"{scratch}/raw_parts", "exported_at", 3)
+    raw_landing = f"{scratch}/raw_landing"
+    os.makedirs(raw_landing)
+    arrive(raw_files, raw_landing, 3)
+    counts = rows_of(stream_daily_export_counts(spark, raw_landing, f"{scratch}/counts", 1))
+    raw = jobs.raw_export(spark, odd)
+    want = rows_of(
+        raw.groupBy(utc_date("exported_at").alias("export_date")).agg(
+            F.countDistinct("_seq").alias("rows"), F.countDistinct("incident_id").alias("incidents")
+        )
+    )
+    assert counts == want
