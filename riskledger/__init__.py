@@ -14,6 +14,9 @@ Sub-packages:
 * ``plans``      -- end-to-end batch jobs that read, transform and publish.
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 * ``jobs``       -- one ``(spark, data_dir) -> DataFrame`` function per report.
+* ``session``    -- a SparkSession with the settings the jobs are designed for.
+
+Run one from the command line with ``python -m riskledger <name> <data_dir>``.
 """
 
 __version__ = "0.1.0"
