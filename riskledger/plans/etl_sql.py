@@ -318,3 +318,42 @@ SELECT (exported_at AT TIME ZONE 'UTC')::DATE AS export_date, count(*)::BIGINT A
   count(*) FILTER (WHERE prior_max > exported_at + INTERVAL 604800 SECOND)::BIGINT AS late_rows
 FROM scanned GROUP BY export_date ORDER BY export_date
 """
+
+INCIDENT_CURRENT_STATE_SQL = """
+SELECT latest.*, v.versions
+FROM (
+  SELECT * FROM raw_incidents
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY exported_at DESC, _seq DESC) = 1
+) latest
+JOIN (SELECT incident_id, count(DISTINCT _seq)::BIGINT AS versions FROM raw_incidents GROUP BY incident_id) v
+  ON latest.incident_id = v.incident_id
+"""
+
+_CATEGORIES = ", ".join(f"'{c}'" for c in BASEL_CATEGORIES)
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+WITH nulled AS (
+  SELECT _seq, incident_id,
+    {_missing('date_occurred')} AS d_occ,
+    {_missing('date_reported')} AS d_rep,
+    {_missing('financial_impact_eur')} AS amount,
+    {_missing('resolution_days')} AS days,
+    {_missing('risk_category')} AS cat,
+    {_missing('severity')} AS sev,
+    {_missing('status')} AS stat
+  FROM raw_incidents
+), checked AS (
+  SELECT _seq, incident_id, list_filter([
+    CASE WHEN d_occ IS NULL THEN 'date_occurred_missing' END,
+    CASE WHEN d_occ IS NOT NULL AND ({_date('d_occ')}) IS NULL THEN 'date_occurred_invalid' END,
+    CASE WHEN d_rep IS NOT NULL AND ({_date('d_rep')}) IS NULL THEN 'date_reported_invalid' END,
+    CASE WHEN amount IS NOT NULL AND ({_number('amount')}) IS NULL THEN 'amount_invalid' END,
+    CASE WHEN days IS NOT NULL AND ({_number('days')}) IS NULL THEN 'resolution_days_invalid' END,
+    CASE WHEN cat IS NOT NULL AND (CASE lower({_trim('cat')}) {_CATEGORY_CASE} ELSE {_trim('cat')} END) NOT IN ({_CATEGORIES}) THEN 'unknown_category' END,
+    CASE WHEN sev IS NOT NULL AND {_trim('sev')} NOT IN ('Low', 'Medium', 'High', 'Critical') THEN 'unknown_severity' END,
+    CASE WHEN stat IS NOT NULL AND {_trim('stat')} NOT IN ('Open', 'In Progress', 'Closed') THEN 'unknown_status' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM nulled
+)
+SELECT _seq, incident_id, reasons FROM checked WHERE len(reasons) > 0
+"""

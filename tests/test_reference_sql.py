@@ -34,6 +34,8 @@ CASES = [
     ("taxonomy_conformance", jobs.taxonomy_conformance, etl_sql.TAXONOMY_CONFORMANCE_SQL),
     ("repeated_incident_ids", jobs.repeated_incident_ids, etl_sql.REPEATED_INCIDENT_IDS_SQL),
     ("late_export_rows", jobs.late_export_rows, etl_sql.LATE_EXPORT_ROWS_SQL),
+    ("incident_current_state", jobs.incident_current_state, etl_sql.INCIDENT_CURRENT_STATE_SQL),
+    ("quarantine_invalid_rows", jobs.quarantine_invalid_rows, etl_sql.QUARANTINE_INVALID_ROWS_SQL),
 ]
 
 
