@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.llm.key_filter import keep_possible_rows
 from riskledger.llm.storage import SharedTables
 
 GRAM = 16  # bytes hashed to choose anchors
@@ -125,6 +126,8 @@ def _decide(items: DataFrame) -> DataFrame:
     documents share costs one row from each task.
     """
     place = F.struct("doc", "anchor", "low")
+    repeated = items.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    items = keep_possible_rows(items, "part", repeated)
     pairs = items.groupBy("part", "whole").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     parts = pairs.groupBy("part").agg(F.sum("n").alias("in_part"), F.count("*").alias("ways")).where("in_part > 1")
     live = pairs.join(parts, "part").select("part", "whole", (F.col("n") > 1).alias("repeats"), F.when(F.col("ways") > 1, F.col("first")).alias("first"))
@@ -184,9 +187,11 @@ def cut_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     tables = SharedTables(docs.sparkSession, "passages")
     texts = docs.where(F.octet_length(text_col) >= length).select(_doc_key(id_col, text_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     items = tables.write("runs", _items(texts, first_items, length))
-    found = texts.join(_by_doc(_decide(items), length), "doc").dropDuplicates(["doc"])
-    held = tables.write("texts", found)
+    decided = tables.write("decided", _by_doc(_decide(items), length))
     tables.drop("runs")
+    held = keep_possible_rows(texts, "doc", decided.select("doc")).join(decided, "doc").dropDuplicates(["doc"])
+    held = tables.write("texts", held)
+    tables.drop("decided")
 
     groups = tables.write("groups", _items(held.where("size(undecided) > 0").select("doc", "text", "undecided"), group_items, length))
     grouped = tables.write("grouped", _by_doc(_decide(groups), length))
