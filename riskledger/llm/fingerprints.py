@@ -2,8 +2,8 @@
 
 Every word of a text votes with the signed bits of its hash, weighted so that
 long, telling words count for more than short, common ones.  A bit of the
-fingerprint is the sign of its total.  Two votes are added at once in the halves
-of a 64-bit number, which keeps the work in generated code.
+fingerprint is the sign of its total.  Two votes are added at once, in the
+halves of a 64-bit number.
 
 Neighbours are found in permuted block tables: the 64 bits are cut into six
 blocks, and each table keys fingerprints by another choice of three.  Two
@@ -11,6 +11,7 @@ fingerprints at most three bits apart differ in at most three blocks, so some
 table has them under one key.
 """
 
+import math
 from functools import reduce
 from itertools import combinations
 
@@ -41,21 +42,28 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     fingerprint zero.
     """
     text = F.coalesce(text_col, F.lit(""))
-    words = texts.select(text_key(text).alias("key"), F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}]+")).alias("word"))
+    # The key is worked out before the words are listed; otherwise every word would carry the text along.
+    words = texts.select(text_key(text).alias("key"), F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"))
+    words = words.select("key", F.explode("words").alias("word"))
     length = F.least(F.length("word"), F.lit(LONGEST_WEIGHED)).cast("long")
     votes = words.select("key.a", "key.b", F.xxhash64("word").alias("hash"), (length * length).alias("weight"))
-    half = BITS // 2
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(PAIR_OF_BITS)) * F.col("weight")).alias(f"v{i}") for i in range(half)]
-    totals = votes.groupBy("a", "b").agg(F.sum("weight").alias("all"), *sums)
-    low = [F.when(F.col(f"v{i}").bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("all"), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(half)]
-    high = [F.when(F.shiftrightunsigned(f"v{i}", half) * 2 > F.col("all"), F.shiftleft(F.lit(1).cast("long"), i + half)).otherwise(F.lit(0)) for i in range(half)]
-    bits = reduce(lambda x, y: x.bitwiseOR(y), [c.cast("long") for c in low + high])
-    return totals.select(F.struct("a", "b").alias("key"), bits.alias("fingerprint"))
+    # A word votes on a quarter of the bits at a time, which keeps the generated loop small enough to be compiled.
+    quarter, half = BITS // 4, BITS // 2
+    votes = votes.select("a", "b", "hash", "weight", F.explode(F.array(*[F.lit(i) for i in range(0, half, quarter // 2)])).alias("shift"))
+    votes = votes.withColumn("hash", F.call_function("shiftrightunsigned", F.col("hash"), F.col("shift")))
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(PAIR_OF_BITS)) * F.col("weight")).alias(f"v{i}") for i in range(quarter // 2)]
+    totals = votes.groupBy("a", "b", "shift").agg(F.sum("weight").alias("all"), *sums)
+    signs = []
+    for i in range(quarter // 2):
+        low, high = F.col(f"v{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"v{i}", half)
+        signs += [F.when(total * 2 > F.col("all"), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for total, bit in ((low, i), (high, i + half))]
+    bits = F.call_function("shiftleft", reduce(lambda x, y: x.bitwiseOR(y), signs), F.col("shift"))
+    return totals.groupBy("a", "b").agg(F.bit_or(bits).alias("fingerprint")).select(F.struct("a", "b").alias("key"), "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """1 for equal fingerprints, 0 where half of the bits or more differ, as for unrelated texts."""
-    return F.greatest(F.lit(0.0), 1 - F.bit_count(one.bitwiseXOR(other)) / (BITS / 2))
+    """The cosine similarity that the differing bits suggest: 1 for equal fingerprints, 0 for unrelated texts."""
+    return F.greatest(F.lit(0.0), F.cos(F.bit_count(one.bitwiseXOR(other)) * F.lit(math.pi / BITS)))
 
 
 def as_hex(fingerprint: Column) -> Column:
