@@ -33,10 +33,11 @@ def decimal_number(c) -> Column:
     """Trimmed decimal text (sign, fraction and exponent allowed) as a double, else null.
 
     A guard pattern keeps out text that a plain cast would accept or mangle,
-    such as 'NaN', 'Infinity' or '12d'.
+    such as 'NaN', 'Infinity' or '12d'.  A number too large for a double is null.
     """
     t = trim_unicode(col_(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def control_flag(c) -> Column:

@@ -119,6 +119,15 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return cls.classify_records(incident_reports(spark, data_dir))
 
 
+def table_state_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """The state folder of a job that follows one table file; a replaced file starts a new state.
+
+    Streams over a real landing folder keep one folder of their own instead,
+    so that arriving files continue the state.
+    """
+    return job_dir(spark, job, data_dir, f"inputs://{input_signature(spark, [table_path(data_dir, table)])}")
+
+
 # ---------------------------------------------------------------- export cleaning
 
 def standardize_export_rows_job(spark, data_dir):
@@ -427,7 +436,7 @@ def incident_current_state(spark, data_dir):
     """Upsert the export into the current-state table (later export wins) and return the table."""
     from riskledger.plans.curation import run_current_state_upsert
 
-    out = job_dir(spark, "incident_current_state", data_dir)
+    out = table_state_dir(spark, "incident_current_state", data_dir, "raw_incidents")
     return run_current_state_upsert(raw_export(spark, data_dir), out)
 
 
@@ -444,7 +453,7 @@ def land_raw_exports(spark, data_dir):
     from riskledger.streaming.append import land_raw_exports as land
     from riskledger.streaming.batches import table_stream_path
 
-    out = job_dir(spark, "land_raw_exports", data_dir)
+    out = table_state_dir(spark, "land_raw_exports", data_dir, "raw_incidents")
     return land(spark, table_stream_path(data_dir, "raw_incidents"), f"{out}/bronze", f"{out}/checkpoint")
 
 
@@ -452,7 +461,7 @@ def stream_classify_reports(spark, data_dir):
     from riskledger.streaming.append import stream_classify_reports as classify
     from riskledger.streaming.batches import table_stream_path
 
-    out = job_dir(spark, "stream_classify_reports", data_dir)
+    out = table_state_dir(spark, "stream_classify_reports", data_dir, "incident_reports")
     return classify(spark, table_stream_path(data_dir, "incident_reports"), f"{out}/classified", f"{out}/checkpoint")
 
 
@@ -460,21 +469,21 @@ def stream_silver_upsert(spark, data_dir):
     from riskledger.streaming.batches import table_stream_path
     from riskledger.streaming.incremental import stream_silver_upsert as upsert
 
-    return upsert(spark, table_stream_path(data_dir, "incident_records"), job_dir(spark, "stream_silver_upsert", data_dir))
+    return upsert(spark, table_stream_path(data_dir, "incident_records"), table_state_dir(spark, "stream_silver_upsert", data_dir, "incident_records"))
 
 
 def stream_gold_monthly(spark, data_dir):
     from riskledger.streaming.batches import table_stream_path
     from riskledger.streaming.incremental import stream_gold_monthly as gold
 
-    return gold(spark, table_stream_path(data_dir, "incident_records"), job_dir(spark, "stream_gold_monthly", data_dir))
+    return gold(spark, table_stream_path(data_dir, "incident_records"), table_state_dir(spark, "stream_gold_monthly", data_dir, "incident_records"))
 
 
 def stream_daily_export_counts(spark, data_dir):
     from riskledger.streaming.batches import table_stream_path
     from riskledger.streaming.incremental import stream_daily_export_counts as counts
 
-    return counts(spark, table_stream_path(data_dir, "raw_incidents"), job_dir(spark, "stream_daily_export_counts", data_dir))
+    return counts(spark, table_stream_path(data_dir, "raw_incidents"), table_state_dir(spark, "stream_daily_export_counts", data_dir, "raw_incidents"))
 
 
 # ---------------------------------------------------------------- further reports

@@ -16,9 +16,6 @@ REPORTER_ROLES = ["Branch Manager", "Risk Officer", "IT Support", "Compliance Of
 
 # Default defect rates of a stand-in export.
 DEFAULT_RATES = {
-    "upper_case": 0.15,
-    "lower_case": 0.15,
-    "padded": 0.10,
     "impossible_date": 0.03,
     "blank_amount": 0.06,
     "blank_report_date": 0.02,
@@ -26,6 +23,9 @@ DEFAULT_RATES = {
     "duplicate": 0.02,
 }
 
+# How often each slip changes a unit or category; one value can have several.
+TYPING_SLIPS = {"no_capitals": 0.12, "caps_lock": 0.08, "trailing_tab": 0.05, "leading_spaces": 0.04}
+
 IMPOSSIBLE_DATE = "31/02/2025"
 
 # Workflow states drawn for replica rows, with their weights.
@@ -60,11 +60,17 @@ def lognormal_factor(seed: int, field: str, sigma: float) -> Column:
     return F.exp(F.lit(sigma) * z)
 
 
-def messy_case(c: Column, seed: int, field: str, rates: dict) -> Column:
-    """Upper-case, lower-case or pad a text value at the given rates."""
-    u = uniform(seed, f"case:{field}")
-    lo, hi, pad = rates["upper_case"], rates["upper_case"] + rates["lower_case"], rates["upper_case"] + rates["lower_case"] + rates["padded"]
-    return F.when(u < lo, F.upper(c)).when(u < hi, F.lower(c)).when(u < pad, F.concat(F.lit("  "), c, F.lit("  "))).otherwise(c)
+def typed_by_hand(c: Column, seed: int, field: str) -> Column:
+    """A text value as careless typing leaves it: each slip of ``TYPING_SLIPS`` happens on its own."""
+    slips = {
+        "caps_lock": F.upper,
+        "no_capitals": F.lower,
+        "trailing_tab": lambda v: F.concat(v, F.lit("\t")),
+        "leading_spaces": lambda v: F.concat(F.lit("   "), v),
+    }
+    for slip, rate in TYPING_SLIPS.items():
+        c = F.when(uniform(seed, f"{slip}:{field}") < rate, slips[slip](c)).otherwise(c)
+    return c
 
 
 def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1, rates: dict | None = None) -> DataFrame:
@@ -73,8 +79,9 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
     ``replicas`` multiplies the size: replica 0 keeps each record's values,
     further replicas get their own incident ids, a weighted status draw and
     the amount times a log-normal factor.  A ``duplicate`` share of rows is
-    exported again with a new ``_seq`` and a later export time.  Case and padding defects hit unit and category,
-    impossible dates the occurrence date, blanks the amount and report date.
+    exported again with a new ``_seq`` and a later export time.  Typing slips
+    hit unit and category, impossible dates the occurrence date, blanks the
+    amount and report date.
     """
     r = dict(DEFAULT_RATES, **(rates or {}))
     base = records.select(
@@ -114,9 +121,9 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
         incident_id.alias("incident_id"),
         occurred.alias("date_occurred"),
         reported.alias("date_reported"),
-        messy_case(F.col("business_unit"), seed, "business_unit", r).alias("business_unit"),
+        typed_by_hand(F.col("business_unit"), seed, "business_unit").alias("business_unit"),
         F.col("region"),
-        messy_case(F.col("risk_category"), seed, "risk_category", r).alias("risk_category"),
+        typed_by_hand(F.col("risk_category"), seed, "risk_category").alias("risk_category"),
         F.col("sub_category"),
         description.alias("description"),
         F.col("severity"),

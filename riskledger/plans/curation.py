@@ -1,13 +1,16 @@
 """Curation jobs over the raw export: quarantine of invalid rows and the current-state table."""
 
+import json
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.operators.history import merge_current_state
 from riskledger.operators.quality import quarantine_reasons, reason_counts
 from riskledger.sources.tables import write_table
+from riskledger.sources.workspace import latest_marker, switch_marker
 
 log = logging.getLogger(__name__)
 
@@ -28,27 +31,37 @@ def run_quarantine(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> dict:
     return {"accepted": accepted, "quarantine": quarantined, "counts": counts}
 
 
-def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
-        return spark.read.format(fmt).load(path)
-    return None
+#: Incidents are dealt into this many parts by a hash of their id; an upsert rewrites only the parts it touches.
+STATE_PARTS = 64
+STATE_TABLES = ("current_state", "versions_seen")
 
 
 def run_current_state_upsert(batch: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Upsert a batch of export rows into the current-state table under ``out_dir``.
 
-    The table and its (incident_id, _seq) version ledger are read if they
-    exist, merged with the batch (later export wins), checkpointed to cut
-    the lineage to the files about to be replaced, and written back.
+    The touched parts of the table and of its (incident_id, _seq) version
+    ledger are merged with the batch (later export wins) and written to a new
+    folder.  A small marker, which says which folder holds each part, is
+    switched last: a run stopped at any point leaves the earlier table whole,
+    and the batch can be merged again.  Replaced parts stay on disk for readers
+    that still use them.
     """
     spark = batch.sparkSession
-    state = _read_if_exists(spark, f"{out_dir}/current_state", fmt)
-    seen = _read_if_exists(spark, f"{out_dir}/versions_seen", fmt)
-    merged, all_seen = merge_current_state(state, seen, batch)
-    merged = merged.checkpoint()
-    all_seen = all_seen.checkpoint()
-    write_table(all_seen, f"{out_dir}/versions_seen", fmt)
-    return write_table(merged, f"{out_dir}/current_state", fmt)
+    part = F.pmod(F.xxhash64("incident_id"), F.lit(STATE_PARTS)).cast("int")
+    homes = json.loads(latest_marker(spark, f"{out_dir}/_parts") or "{}")
+    touched = {str(r[0]) for r in batch.select(part).distinct().collect()}  # STATE_PARTS rows at most
+
+    def load(table: str, parts: set[str] | None = None) -> DataFrame | None:
+        paths = [f"{out_dir}/{home}/{table}/_part={p}" for p, home in homes.get(table, {}).items() if parts is None or p in parts]
+        return spark.read.format(fmt).load(paths) if paths else None
+
+    merged = merge_current_state(*(load(t, touched) for t in STATE_TABLES), batch)
+    if touched:
+        version = f"version-{uuid.uuid4().hex}"
+        for table, rows in zip(STATE_TABLES, merged, strict=True):
+            written = write_table(rows.withColumn("_part", part), f"{out_dir}/{version}/{table}", fmt, partition_by=["_part"])
+            filled = {str(r[0]): version for r in written.select("_part").distinct().collect()}
+            homes[table] = homes.get(table, {}) | filled
+        switch_marker(spark, f"{out_dir}/_parts", json.dumps(homes))
+    current = load("current_state")
+    return current.select(merged[0].columns) if current is not None else merged[0]

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,16 +70,11 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
     Each output is committed whole by Spark's commit protocol; a rerun
     replaces every output, so a stopped run leaves nothing half-written.
     """
-    observed = Observation("export_rows")
-    standardized = standardize_export_rows(raw).observe(
-        observed,
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.count_if(F.col("date_occurred").isNull()).alias("dropped_bad_date"),
-    )
+    standardized = standardize_export_rows(raw)
     fact = write_table(fact_from_standardized(standardized, as_of), f"{out_dir}/fact_incidents", fmt, partition_by=["month"])
     gold = write_table(gold_monthly_summary(fact), f"{out_dir}/gold_monthly_summary", fmt)
     write_csv(fact.orderBy("date_occurred", "incident_id"), f"{out_dir}/clean_csv")
-    report = write_table(_audit_report(raw.sparkSession, observed.get, fact), f"{out_dir}/cleaning_report", fmt)
+    report = write_table(_audit_report(standardized, fact), f"{out_dir}/cleaning_report", fmt)
     audit = report.collect()[0]
     log.info(
         "export cleaned: %d rows loaded, %d dropped for an unusable date, %d repeated incidents dropped, %d kept; total impact EUR %s",
@@ -106,14 +101,14 @@ AUDIT_REPORT_SCHEMA = T.StructType(
 )
 
 
-def _audit_report(spark, observed: dict, fact: DataFrame) -> DataFrame:
-    """The cleaning audit from metrics observed while the fact table was written.
+def _audit_report(standardized: DataFrame, fact: DataFrame) -> DataFrame:
+    """The cleaning audit, counted over the export's occurrence dates and the published fact table.
 
-    Rows loaded and undated rows are counted as the export streams through
-    the standardisation; every dated row that is not in the fact table was a
-    repeat of an incident, so no second pass over the export is needed.
+    Every dated row that is not in the fact table was a repeat of an incident.
+    The counts come from a scan of their own that reads one column, so tasks
+    that run twice cannot add to them.
     """
     totals = fact.agg(F.count(F.lit(1)).alias("rows_kept"), exact_sum_or_zero("financial_impact_eur").alias("total")).collect()[0]
-    loaded, undated = int(observed["rows_loaded"]), int(observed["dropped_bad_date"])
+    loaded, undated = standardized.agg(F.count(F.lit(1)), F.count_if(F.col("date_occurred").isNull())).first()
     row = (loaded, undated, loaded - undated - totals.rows_kept, totals.rows_kept, totals.total)
-    return spark.createDataFrame([row], AUDIT_REPORT_SCHEMA)
+    return fact.sparkSession.createDataFrame([row], AUDIT_REPORT_SCHEMA)

@@ -12,23 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def with_min_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has task slots.
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None, tasks: int | None = None) -> DataFrame:
+    """Read one Parquet table of a data folder, optionally with an explicit schema.
 
-    A large table split into many files or row groups is left alone; a file
-    with a single row group (one scan task) is redistributed round-robin so
-    the CPU-heavy parsing that follows uses every core.
+    ``tasks`` deals the rows out to that many tasks, at the price of a shuffle;
+    it helps only where a file has too few row groups for the work that follows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one Parquet table of a data folder, optionally with an explicit schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return with_min_parallelism(reader.parquet(table_path(data_dir, name)))
+    table = reader.parquet(table_path(data_dir, name))
+    return table.repartition(tasks) if tasks else table
 
 
 def read_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:

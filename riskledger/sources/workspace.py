@@ -9,6 +9,7 @@ session without that setting gets a fresh scratch folder of its own.
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,10 +70,12 @@ def code_fingerprint() -> str:
 
 
 def input_signature(spark: SparkSession, paths: list[str], *params: str) -> str:
-    """A fingerprint of the files under ``paths`` (name, size, modification time), parameters and code.
+    """A fingerprint of the files under ``paths``, parameters and code.
 
-    Listing metadata is cheap at any scale and changes whenever an input file
-    is added, replaced or removed.
+    Each file counts by name, size and modification time, and by its checksum
+    where the storage system keeps one.  A local file counts by the time of its
+    last change of any kind instead, which copying tools cannot set back.
+    Listing metadata is cheap at any scale.
     """
     entries = [code_fingerprint()]
     for path in paths:
@@ -80,11 +83,44 @@ def input_signature(spark: SparkSession, paths: list[str], *params: str) -> str:
         it = fs.listFiles(p, True)
         while it.hasNext():
             st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}|{_content_tag(fs, st.getPath())}")
     payload = "\n".join(sorted(entries) + list(params))
     return hashlib.sha256(payload.encode()).hexdigest()
 
 
+def _content_tag(fs, path) -> str:
+    if fs.getUri().getScheme() == "file":
+        st = os.stat(path.toUri().getPath())
+        return f"{st.st_ino}-{st.st_ctime_ns}"
+    checksum = fs.getFileChecksum(path)
+    return checksum.toString() if checksum is not None else ""
+
+
+def switch_marker(spark: SparkSession, folder: str, text: str) -> None:
+    """Publish a new one-line marker in ``folder`` as a whole: it is written aside, then renamed.
+
+    A run that stops before the rename leaves the previous marker in force.
+    """
+    number = max(_marker_numbers(spark, folder), default=0) + 1
+    written = f"{folder}/{number:010d}.{uuid.uuid4().hex}"
+    write_marker(spark, written, text)
+    fs, p = _fs(spark, written)
+    if not fs.rename(p, _fs(spark, f"{folder}/{number:010d}")[1]):
+        raise RuntimeError(f"another run has switched {folder} meanwhile")
+
+
+def latest_marker(spark: SparkSession, folder: str) -> str | None:
+    """The text of the marker that :func:`switch_marker` published last, or None."""
+    numbers = _marker_numbers(spark, folder)
+    return read_marker(spark, f"{folder}/{max(numbers):010d}") if numbers else None
+
+
+def _marker_numbers(spark: SparkSession, folder: str) -> list[int]:
+    fs, p = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(name) for name in names if name.isdigit()]
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None when it does not exist."""
     fs, p = _fs(spark, path)

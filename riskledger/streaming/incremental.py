@@ -3,18 +3,22 @@
 * Silver upsert and daily export counts keep their per-key state in Spark's
   state store (a streaming ``min_by`` aggregate; deduplicated pairs counted
   per date), so a micro-batch looks up only the keys it contains.
-* The monthly gold table runs ``foreachBatch``: a batch's new facts go into
-  partition ``batch_id=N`` of small ledgers (replaced when a batch is
-  replayed), and the gold table is rebuilt from per-batch deltas and
-  mergeable quantile sketches.
+* The monthly gold table keeps each incident's first record in the state
+  store, too.  What a batch changes goes into partition ``batch_id=N`` of small
+  ledgers (replaced when a batch is replayed), and the gold table is rebuilt
+  from those deltas and mergeable quantile sketches.
 
 Every job writes its emitted rows per batch into ``batch_id=N`` partitions,
 so a batch replayed after a lost commit rewrites its own output only.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskledger.functions.money import as_decimal
 from riskledger.functions.text import utc_date
@@ -52,12 +56,6 @@ def silver_first_records(batch: DataFrame) -> DataFrame:
     return first_per_key(silver_projection(batch), "incident_id", "_seq")
 
 
-def new_incidents(batch_first: DataFrame, ledger: BatchTable, batch_id: int) -> DataFrame:
-    """Batch rows whose incident_id no earlier batch has inserted."""
-    known = ledger.before(batch_first.sparkSession, batch_id).select("incident_id")
-    return batch_first.join(known, "incident_id", "left_anti")
-
-
 def silver_projection(records: DataFrame) -> DataFrame:
     """Silver columns of each record (normalised region and date, score, month), no de-duplication."""
     normalized = normalize_records(records)
@@ -113,7 +111,9 @@ SKETCH_SCHEMA = T.StructType(
         T.StructField("sketch", T.BinaryType()),
     ]
 )
-SILVER_KEY_SCHEMA = T.StructType([T.StructField("incident_id", T.StringType())])
+#: What one record means to the gold table: weight 1 adds it, -1 takes it back, 0 only shows its amount to the sketches.
+CHANGE_FIELDS = "month string, risk_category string, severity string, severity_score int, financial_impact_eur double"
+CHANGE_SCHEMA = f"{CHANGE_FIELDS}, weight int"
 
 
 def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
         F.sum("known_sum").alias("known_sum"),
         F.sum("null_n").alias("null_n"),
         F.sum("score_sum").alias("score_sum"),
-    )
+    ).where("n > 0")
     filled = attach_stats(totals, fills.where(F.col("risk_category").isNotNull() & F.col("severity").isNotNull()), ["risk_category", "severity"])
     has_fill = F.col("_fill").isNotNull() & (F.col("null_n") > 0)
     part_sum = F.when(F.col("known_n") > 0, F.col("known_sum")).otherwise(F.lit(0).cast("decimal(38,6)")) + F.when(
@@ -159,51 +159,78 @@ def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
+def first_record_changes(records: DataFrame) -> DataFrame:
+    """Streaming changes to the set of first records (lowest ``_seq``) of all incidents.
+
+    The state store keeps the first record of each incident, so a micro-batch
+    looks up only its own incidents.  When a record with a lower ``_seq``
+    arrives later, the earlier choice is taken back and the new one added.
+    """
+    fields = [f.split()[0] for f in CHANGE_FIELDS.split(", ")]
+
+    def follow(_key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = list(state.get) if state.exists else None
+        first = known
+        for frame in frames:
+            yield frame[fields].assign(weight=0)
+            row = frame.sort_values("_seq", na_position="last").iloc[0]
+            seq = None if pd.isna(row["_seq"]) else int(row["_seq"])
+            if first is None or (seq is not None and (first[0] is None or seq < first[0])):
+                first = [seq, *(None if pd.isna(row[f]) else row[f] for f in fields)]
+                first[4] = int(first[4])
+        if first != known:
+            state.update(tuple(first))
+            rows = [[*r[1:], weight] for r, weight in ((known, -1), (first, 1)) if r is not None]
+            yield pd.DataFrame(rows, columns=[*fields, "weight"]).astype({"financial_impact_eur": float})
+
+    rows = silver_projection(records).select("incident_id", "_seq", *fields)
+    return rows.groupBy("incident_id").applyInPandasWithState(follow, CHANGE_SCHEMA, f"first_seq long, {CHANGE_FIELDS}", "update", GroupStateTimeout.NoTimeout)
+
+
 def gold_monthly_step(out_dir: str):
     """The per-micro-batch step of :func:`stream_gold_monthly` and the gold table path.
 
-    Per batch: sketches of every bronze amount per (category, severity),
-    copies included; the batch's newly seen incidents (their first record);
-    and their count, amount and score deltas per (month, category,
-    severity).  The gold table is then rebuilt from deltas and sketches.
+    A batch of changes adds sketches of every amount per (category,
+    severity), copies included, and deltas of count, amount and score per
+    (month, category, severity).  The gold table is then rebuilt from both.
     """
-    keys = BatchTable(f"{out_dir}/silver_keys", SILVER_KEY_SCHEMA)
     deltas = BatchTable(f"{out_dir}/gold_deltas", GOLD_DELTA_SCHEMA)
     sketches = BatchTable(f"{out_dir}/amount_sketches", SKETCH_SCHEMA)
     gold_path = f"{out_dir}/gold_monthly_risk_summary"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def update(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        changes.persist()
+        amount, weight = F.col("financial_impact_eur"), F.col("weight")
         sketches.write(
-            batch.where(F.col("risk_category").isNotNull() & F.col("severity").isNotNull() & F.col("financial_impact_eur").isNotNull())
+            changes.where((weight == 0) & F.col("risk_category").isNotNull() & F.col("severity").isNotNull() & amount.isNotNull())
             .groupBy("risk_category", "severity")
             .agg(F.kll_sketch_agg_double("financial_impact_eur", SKETCH_K).alias("sketch")),
             batch_id,
         )
-        fresh = new_incidents(silver_first_records(batch), keys, batch_id).persist()
-        keys.write(fresh.select("incident_id"), batch_id)
-        amount = F.col("financial_impact_eur")
         deltas.write(
-            fresh.groupBy("month", "risk_category", "severity").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count(amount).alias("known_n"),
-                F.coalesce(F.sum(as_decimal(amount)), F.lit(0).cast("decimal(38,6)")).alias("known_sum"),
-                F.count_if(amount.isNull()).alias("null_n"),
-                F.sum("severity_score").cast("long").alias("score_sum"),
+            changes.where(weight != 0)
+            .groupBy("month", "risk_category", "severity")
+            .agg(
+                F.sum(weight).alias("n"),
+                F.coalesce(F.sum(F.when(amount.isNotNull(), weight)), F.lit(0)).alias("known_n"),
+                F.coalesce(F.sum(as_decimal(amount) * weight), F.lit(0)).cast("decimal(38,6)").alias("known_sum"),
+                F.coalesce(F.sum(F.when(amount.isNull(), weight)), F.lit(0)).alias("null_n"),
+                F.sum(F.col("severity_score") * weight).cast("long").alias("score_sum"),
             ),
             batch_id,
         )
-        fresh.unpersist()
+        changes.unpersist()
         write_table(gold_from_deltas(deltas.read(spark), sketches.read(spark)), gold_path)
 
     return update, gold_path
 
 
 def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the monthly category gold table current while records stream in (see :func:`gold_monthly_step`)."""
+    """Keep the monthly category gold table current while records stream in, in whatever order they arrive."""
     update, gold_path = gold_monthly_step(out_dir)
-    stream = read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
-    run_until_done(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
+    changes = first_record_changes(read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
+    run_until_done(changes.writeStream.outputMode("update").foreachBatch(update), f"{out_dir}/checkpoint")
     return spark.read.parquet(gold_path)
 
 

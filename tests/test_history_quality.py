@@ -10,6 +10,7 @@ from riskledger import jobs
 from riskledger.operators import history
 from riskledger.operators.quality import column_quality_profile, quarantine_invalid_rows
 from riskledger.operators.synth import inject_export_defects
+from riskledger.plans import curation
 from riskledger.plans.curation import run_current_state_upsert, run_quarantine
 from riskledger.operators.cleaning import standardize_export_rows
 
@@ -71,6 +72,30 @@ def test_current_state_is_independent_of_batch_split_and_order(spark, raw, scrat
     assert sorted(again.collect(), key=str) == want
 
 
+def test_a_stopped_upsert_loses_no_incident(spark, raw, scratch, monkeypatch):
+    _, df, _ = raw
+    parts, out = df.randomSplit([0.5, 0.5], seed=3), f"{scratch}/state"
+    before = sorted(run_current_state_upsert(parts[0], out).collect(), key=str)
+    write, calls = curation.write_table, []
+
+    def stop_at_second_write(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("disk lost")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(curation, "write_table", stop_at_second_write)
+    with pytest.raises(OSError):
+        run_current_state_upsert(parts[1], out)
+    monkeypatch.undo()
+    assert sorted(run_current_state_upsert(parts[1].limit(0), out).collect(), key=str) == before
+    again = run_current_state_upsert(parts[1], out)
+    assert sorted(again.collect(), key=str) == sorted(history.current_state(df).collect(), key=str)
+    one = run_current_state_upsert(parts[1].where(F.col("incident_id") == parts[1].first().incident_id), out)
+    newest = set(one.inputFiles()) - set(again.inputFiles())
+    assert len({f.split("_part=")[1].split("/")[0] for f in newest}) == 1
+
+
 def test_repeated_ids_cover_the_hot_incident(raw):
     _, df, pdf = raw
     rows = {r.incident_id: r for r in history.repeated_incident_ids(df).collect()}

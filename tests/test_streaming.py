@@ -122,6 +122,19 @@ def test_stream_gold_monthly_matches_batch_gold(spark, staged, scratch, sf001):
             assert abs(o.total_impact_eur - b.total_impact_eur) <= 0.1 * abs(b.total_impact_eur)
 
 
+def test_gold_stream_keeps_the_first_record_in_any_order(spark, scratch, data_root):
+    odd = f"{data_root}/odd"
+    files = split_into_files(f"{odd}/incident_records.parquet", f"{scratch}/parts", "_seq", 4)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for name in reversed(files):  # the highest _seq values arrive first
+        arrive([name], landing, 1)
+        out = stream_gold_monthly(spark, landing, f"{scratch}/gold", 1)
+    got = {(r.month, r.risk_category): (r.incident_count, r.avg_severity_score) for r in out.collect()}
+    silver = medallion.silver_rows(jobs.records(spark, odd))
+    assert got == {(r.month, r.risk_category): (r.incident_count, r.avg_severity_score) for r in medallion.gold_monthly_risk_summary(silver).collect()}
+
+
 def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
     # Files arrive in export order, so later files repeat incidents and _seq values of earlier ones.
     files, landing = staged("raw_incidents", "exported_at")
@@ -142,9 +155,9 @@ def test_replayed_batches_change_nothing(spark, sf001, scratch):
     """A batch processed again after a restart (its commit lost) rewrites only its own partitions."""
     from riskledger.streaming.incremental import gold_monthly_step
 
-    records = jobs.records(spark, sf001)
-    mid = records.approxQuantile("_seq", [0.5], 0.0)[0]
-    halves = [records.where(F.col("_seq") <= mid), records.where(F.col("_seq") > mid)]
+    records = silver_first_records(jobs.records(spark, sf001))
+    changes = records.select("month", "risk_category", "severity", "severity_score", "financial_impact_eur", F.lit(1).alias("weight"))
+    halves = [changes.where("severity = 'High'"), changes.where("severity <> 'High'")]
 
     update_gold, gold_path = gold_monthly_step(f"{scratch}/gold")
     for i, half in enumerate(halves):
