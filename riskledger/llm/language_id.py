@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Labelled documents of each language that are fitted on at most, chosen by hash.
-MAX_PER_LANGUAGE = 500
+MAX_PER_LANGUAGE = 250
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -74,7 +74,9 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     if not texts:
         raise ValueError("no labelled text to learn a language from")
     languages = sorted(set(labels))
-    x = np.array([subword_shares(t) for t in texts], np.float32)
+    x = np.empty((len(texts), BUCKETS), np.float32)
+    for i, text in enumerate(texts):
+        x[i] = subword_shares(text)
     y = np.eye(len(languages), dtype=np.float32)[[languages.index(label) for label in labels]]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
