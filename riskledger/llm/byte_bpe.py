@@ -3,24 +3,26 @@
 Tier one: a minimal perfect hash over the vocabulary resolves every pre-token
 that is itself an entry, without merging.  Tier two: the remaining pre-tokens
 are merged by rank over a doubly linked list of their bytes, with a heap of
-the possible merges.  Each distinct pre-token is resolved once per batch of
-rows; ids of a document are the joined ids of its pre-tokens.
+the possible merges.  Each distinct pre-token is resolved once and
+remembered; ids of a document are the joined ids of its pre-tokens.
 """
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.pretokens import split_pretokens, text_blocks
 
-#: Distinct pre-tokens remembered per task before the memory of them starts afresh.
-REMEMBERED = 400_000
+#: Distinct pre-tokens a worker remembers, in about 200 MB, before the memory of them starts afresh.
+REMEMBERED = 1_000_000
 
 
 def read_ranks(rank_file: str) -> list[bytes]:
@@ -146,6 +148,17 @@ class ByteBpe:
         return b"".join(parts)
 
 
+_ENCODERS: dict[str, ByteBpe] = {}
+
+
+def worker_encoder(name: str, shared: Broadcast) -> ByteBpe:
+    """The encoder of this worker process, which later tasks find with the pre-tokens it has resolved."""
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = ByteBpe(*shared.value)
+    return _ENCODERS[name]
+
+
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: (id, ids array<int>).
 
@@ -153,11 +166,11 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
     known here: their strings are ordinary text.  A null or empty text has no
     ids; repeated rows and null ids give a row each.
     """
-    tokens = read_ranks(rank_file)
+    tokens, name = read_ranks(rank_file), hashlib.sha256(rank_file.encode()).hexdigest()
     shared = docs.sparkSession.sparkContext.broadcast((tokens, PerfectHash(tokens)))  # bounded by the vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(*shared.value)
+        bpe = worker_encoder(name, shared)
         for batch in batches:
             ids = [bpe.encode(t) if t else b"" for t in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)]) // 4
