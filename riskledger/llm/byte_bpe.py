@@ -10,6 +10,7 @@ remembered; ids of a document are the joined ids of its pre-tokens.
 import base64
 import hashlib
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,10 +96,10 @@ class PerfectHash:
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the bytes of ``word``, lowest rank first and leftmost among equals, into token ids."""
-    n = len(word)
+    n, rank_of = len(word), ranks.get
     end = list(range(1, n + 1))  # where the part that starts here ends; 0 once it is merged away
     before = list(range(-1, n - 1))
-    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(word[i : i + 2])) is not None]
     heapq.heapify(heap)
     while heap:
         _, left, stop = heapq.heappop(heap)
@@ -108,9 +109,9 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         end[left], end[right] = stop, 0
         if stop < n:
             before[stop] = left
-            if (rank := ranks.get(word[left : end[stop]])) is not None:
+            if (rank := rank_of(word[left : end[stop]])) is not None:
                 heapq.heappush(heap, (rank, left, end[stop]))
-        if (first := before[left]) >= 0 and (rank := ranks.get(word[first:stop])) is not None:
+        if (first := before[left]) >= 0 and (rank := rank_of(word[first:stop])) is not None:
             heapq.heappush(heap, (rank, first, stop))
     ids, at = [], 0
     while at < n:
@@ -136,7 +137,7 @@ class ByteBpe:
         encoded = [s.encode() for s in new]
         for string, word, rank in zip(new, encoded, self.whole.find(encoded), strict=True):
             ids = [rank] if rank >= 0 else merge_bytes(word, self.ranks)
-            self.known[string] = np.array(ids, np.int32).tobytes()
+            self.known[string] = array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as consecutive 32-bit integers."""
