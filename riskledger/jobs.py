@@ -327,13 +327,11 @@ def report_exposure_by_category(spark, data_dir):
 
 
 def priority_review_queue(spark, data_dir):
-    r = incident_reports(spark, data_dir)
-    return cls.priority_review_queue(cls.classify_records(r), r)
+    return cls.priority_review_queue(cls.classify_records(incident_reports(spark, data_dir), carry=("submitted_at", "channel")))
 
 
 def monthly_report_categories(spark, data_dir):
-    r = incident_reports(spark, data_dir)
-    return cls.monthly_report_categories(cls.classify_records(r), r)
+    return cls.monthly_report_categories(cls.classify_records(incident_reports(spark, data_dir), carry=("submitted_at",)))
 
 
 def top_key_entities(spark, data_dir):

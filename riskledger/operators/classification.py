@@ -11,6 +11,7 @@ from riskledger.functions.classify import (
     rule_match,
     rule_rationale,
 )
+from riskledger.functions.text import utc_date
 from riskledger.vocab import HIGH_SEVERITIES, KEYWORD_RULES
 
 CLASSIFIED_COLUMNS = [
@@ -37,18 +38,23 @@ def extract_key_entities(reports: DataFrame) -> DataFrame:
     return reports.select("report_id", key_entities("incident_text").alias("key_entities"))
 
 
-def classify_records(reports: DataFrame, rules=KEYWORD_RULES) -> DataFrame:
-    """The structured rule-based record of every report (mode 'mock')."""
+def classify_records(reports: DataFrame, rules=KEYWORD_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The structured rule-based record of every report (mode 'mock').
+
+    ``carry`` names further columns of ``reports`` to pass through.
+    """
     m = rule_match("incident_text", rules)
     return (
-        reports.select("report_id", "incident_text", m.alias("_m"))
+        reports.select("report_id", "incident_text", m.alias("_m"), *carry)
         .select(
+            *carry,
             "report_id",
             "incident_text",
             F.col("_m.risk_category").alias("risk_category"),
             F.col("_m.severity").alias("severity"),
         )
         .select(
+            *carry,
             "report_id",
             "incident_text",
             "risk_category",
@@ -127,26 +133,22 @@ def report_exposure_by_category(classified: DataFrame) -> DataFrame:
     )
 
 
-def priority_review_queue(classified: DataFrame, reports: DataFrame) -> DataFrame:
-    """Every High or Critical report in submission order (no cap)."""
-    meta = reports.select("report_id", "submitted_at", "channel")
+def priority_review_queue(classified: DataFrame) -> DataFrame:
+    """Every High or Critical report in submission order (no cap).
+
+    ``classified`` carries ``submitted_at`` and ``channel`` of the reports.
+    """
     return (
         classified.where(F.col("severity").isin(*HIGH_SEVERITIES))
-        .join(meta, "report_id")
         .select("report_id", "submitted_at", "channel", "risk_category", "severity", "estimated_financial_impact_eur")
         .orderBy("submitted_at", "report_id")
     )
 
 
-def monthly_report_categories(classified: DataFrame, reports: DataFrame) -> DataFrame:
-    """Reports per submission month (UTC) and classified category."""
-    from riskledger.functions.text import utc_date
-
-    meta = reports.select("report_id", F.date_format(utc_date("submitted_at"), "yyyy-MM").alias("month"))
+def monthly_report_categories(classified: DataFrame) -> DataFrame:
+    """Reports per submission month (UTC) and classified category; ``classified`` carries ``submitted_at``."""
     return (
-        classified.select("report_id", "risk_category")
-        .join(meta, "report_id")
-        .groupBy("month", "risk_category")
+        classified.groupBy(F.date_format(utc_date("submitted_at"), "yyyy-MM").alias("month"), "risk_category")
         .agg(F.count(F.lit(1)).alias("reports"))
         .orderBy("month", "risk_category")
     )

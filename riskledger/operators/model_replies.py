@@ -25,14 +25,19 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """(report_id, attempt, ok, six fields) for every distinct call; fields are null when not ok."""
-    calls = distinct_calls(replies).select("report_id", "attempt", reply_variant("reply_text").alias("_v"))
-    parsed = calls.select("report_id", "attempt", reply_fields("_v").alias("_p"))
+    return _parsed(distinct_calls(replies))
+
+
+def _parsed(calls: DataFrame) -> DataFrame:
+    variants = calls.select("report_id", "attempt", reply_variant("reply_text").alias("_v"))
+    parsed = variants.select("report_id", "attempt", reply_fields("_v").alias("_p"))
     return parsed.select("report_id", "attempt", F.col("_p.ok").alias("ok"), *[F.col(f"_p.{f}").alias(f) for f in REPLY_FIELDS])
 
 
 def latest_parsed_reply(replies: DataFrame) -> DataFrame:
-    """The parsed reply with the highest attempt of each report."""
-    return last_per_key(parse_model_replies(replies), "report_id", ["attempt"])
+    """The parsed reply with the highest attempt of each report; earlier attempts are dropped unparsed."""
+    latest = last_per_key(replies.select("report_id", "attempt", "reply_text"), "report_id", ["attempt"])
+    return _parsed(latest)
 
 
 def classify_reports_with_model(reports: DataFrame, replies: DataFrame) -> DataFrame:

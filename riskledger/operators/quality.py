@@ -31,40 +31,34 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
     """Per source text column: rows, missing values, values standardisation alters,
     values that fail to parse, and distinct non-missing values.
 
-    The 14 columns are unpivoted into (column_name, value, flags) rows and
-    profiled in one grouped aggregate; the exact distinct count runs as a
-    two-level aggregate over (column_name, value).
+    Equal values of a column are counted together before they are shuffled,
+    and each distinct value is then checked once.  Long values that need no
+    check move as their digests.
     """
     entries = []
     for c in RAW_TEXT_COLUMNS:
-        raw_value = F.col(c)
-        present = null_if_missing(raw_value).isNotNull()
-        if c in TRIMMED_COLUMNS:
-            changed = present & (_standard_text(c, raw_value) != raw_value)
-        else:
-            changed = F.lit(False)
-        if c in PARSED_COLUMNS:
-            invalid = present & PARSED_COLUMNS[c](raw_value).isNull()
-        else:
-            invalid = F.lit(False)
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.when(present, raw_value).alias("value"),
-                (~present).alias("missing"),
-                changed.alias("changed"),
-                invalid.alias("invalid"),
-            )
-        )
-    long = raw.select(F.inline(F.array(*entries)))
+        value = F.when(null_if_missing(F.col(c)).isNotNull(), F.col(c))
+        if c not in TRIMMED_COLUMNS and c not in PARSED_COLUMNS:
+            value = F.when(F.length(value) >= 64, F.sha2(value, 256)).otherwise(value)
+        entries.append(F.struct(F.lit(c).alias("column_name"), value.alias("value")))
+    values = raw.select(F.inline(F.array(*entries))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def where_true(checks: dict):
+        """The rows whose value fails the check of its column."""
+        found = F.lit(False)
+        for c, check in checks.items():
+            found = F.when(F.col("column_name") == c, check).otherwise(found)
+        return F.coalesce(F.sum(F.when(found, F.col("n"))), F.lit(0)).cast("long")
+
+    value = F.col("value")
     return (
-        long.groupBy("column_name")
+        values.groupBy("column_name")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("missing").alias("missing"),
-            F.count_if("changed").alias("changed"),
-            F.count_if("invalid").alias("invalid"),
-            F.countDistinct("value").alias("distinct_values"),
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+            where_true({c: _standard_text(c, value) != value for c in TRIMMED_COLUMNS}).alias("changed"),
+            where_true({c: value.isNotNull() & parse(value).isNull() for c, parse in PARSED_COLUMNS.items()}).alias("invalid"),
+            F.count("value").alias("distinct_values"),
         )
         .orderBy("column_name")
     )

@@ -22,15 +22,18 @@ def raw(request, spark, data_root):
     return path, df, df.toPandas()
 
 
-def test_prefix_scan_with_small_blocks_matches_direct_scan(spark, raw, monkeypatch):
+@pytest.mark.parametrize("far", [0, 10**12])
+def test_prefix_scan_with_small_blocks_matches_direct_scan(spark, raw, far):
+    """``far`` moves the last rows away from the others, as a gap in the numbering does."""
     _, df, pdf = raw
+    limit = int(pdf["_seq"].quantile(0.9))
+    df = df.withColumn("_seq", F.when(F.col("_seq") > limit, F.col("_seq") + far).otherwise(F.col("_seq")))
     rows = pdf.drop_duplicates("_seq").sort_values("_seq")
     prior = rows["exported_at"].cummax().shift(1)
     rows = rows.assign(late=(prior > rows["exported_at"] + pd.Timedelta(seconds=604800)))
     rows["export_date"] = rows["exported_at"].dt.date
     want = rows.groupby("export_date").agg(rows_=("late", "size"), late=("late", "sum"))
-    monkeypatch.setattr(history, "ROWS_PER_BLOCK", 997)
-    got = {r.export_date: (r.rows, r.late_rows) for r in history.late_export_rows(df).collect()}
+    got = {r.export_date: (r.rows, r.late_rows) for r in history.late_export_rows(df, rows_per_block=97).collect()}
     assert len(got) == len(want)
     for d, r in want.iterrows():
         assert got[d] == (r.rows_, r.late)
