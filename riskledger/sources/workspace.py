@@ -116,9 +116,13 @@ def latest_marker(spark: SparkSession, folder: str) -> str | None:
 
 
 def _marker_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name) for name in list_names(spark, folder) if name.isdigit()]
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none where it does not exist."""
     fs, p = _fs(spark, folder)
-    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-    return [int(name) for name in names if name.isdigit()]
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

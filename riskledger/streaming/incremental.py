@@ -85,11 +85,11 @@ def stream_silver_upsert(spark: SparkSession, source: str, out_dir: str, max_fil
     the table is read back keeping the lowest ``_seq`` per incident, so later
     records of a known incident change nothing.
     """
-    silver = BatchTable(f"{out_dir}/silver", SILVER_STREAM_SCHEMA)
+    silver = BatchTable(f"{out_dir}/silver", SILVER_STREAM_SCHEMA, merge=first_per_key)
     updates = first_record_updates(read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: silver.write(batch, batch_id))
     run_until_done(writer, f"{out_dir}/checkpoint")
-    return first_per_key(silver.read(spark).drop("batch_id"), "incident_id", "_seq")
+    return first_per_key(silver.read(spark), "incident_id", "_seq")
 
 
 GOLD_DELTA_SCHEMA = T.StructType(
@@ -116,22 +116,24 @@ CHANGE_FIELDS = "month string, risk_category string, severity string, severity_s
 CHANGE_SCHEMA = f"{CHANGE_FIELDS}, weight int"
 
 
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """One row per (month, category, severity) with the sums of all changes."""
+    return deltas.groupBy("month", "risk_category", "severity").agg(*[F.sum(c).alias(c) for c in ("n", "known_n", "known_sum", "null_n", "score_sum")])
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One amount sketch per (category, severity)."""
+    return sketches.groupBy("risk_category", "severity").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+
+
 def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
     """Monthly category gold from per-(month, category, severity) deltas and per-pair amount sketches.
 
     A silver row with a null amount takes its pair's approximate median (an
     observed value from the merged sketch), as the batch silver does.
     """
-    fills = sketches.groupBy("risk_category", "severity").agg(F.kll_merge_agg_double("sketch").alias("_s")).select(
-        "risk_category", "severity", F.kll_sketch_get_quantile_double("_s", F.lit(0.5)).alias("_fill")
-    )
-    totals = deltas.groupBy("month", "risk_category", "severity").agg(
-        F.sum("n").alias("n"),
-        F.sum("known_n").alias("known_n"),
-        F.sum("known_sum").alias("known_sum"),
-        F.sum("null_n").alias("null_n"),
-        F.sum("score_sum").alias("score_sum"),
-    ).where("n > 0")
+    fills = merge_sketches(sketches).select("risk_category", "severity", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("_fill"))
+    totals = sum_deltas(deltas).where("n > 0")
     filled = attach_stats(totals, fills.where(F.col("risk_category").isNotNull() & F.col("severity").isNotNull()), ["risk_category", "severity"])
     has_fill = F.col("_fill").isNotNull() & (F.col("null_n") > 0)
     part_sum = F.when(F.col("known_n") > 0, F.col("known_sum")).otherwise(F.lit(0).cast("decimal(38,6)")) + F.when(
@@ -194,8 +196,8 @@ def gold_monthly_step(out_dir: str):
     severity), copies included, and deltas of count, amount and score per
     (month, category, severity).  The gold table is then rebuilt from both.
     """
-    deltas = BatchTable(f"{out_dir}/gold_deltas", GOLD_DELTA_SCHEMA)
-    sketches = BatchTable(f"{out_dir}/amount_sketches", SKETCH_SCHEMA)
+    deltas = BatchTable(f"{out_dir}/gold_deltas", GOLD_DELTA_SCHEMA, merge=sum_deltas)
+    sketches = BatchTable(f"{out_dir}/amount_sketches", SKETCH_SCHEMA, merge=merge_sketches)
     gold_path = f"{out_dir}/gold_monthly_risk_summary"
 
     def update(changes: DataFrame, batch_id: int) -> None:
@@ -265,6 +267,11 @@ def daily_count_updates(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_counts(updates: DataFrame) -> DataFrame:
+    """The latest counts of every date; counts only grow."""
+    return updates.groupBy("export_date").agg(F.max("rows").alias("rows"), F.max("incidents").alias("incidents"))
+
+
 def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC export date, distinct rows (_seq) and distinct incidents, kept current as rows arrive.
 
@@ -273,14 +280,12 @@ def stream_daily_export_counts(spark: SparkSession, source: str, out_dir: str, m
     (largest, as counts only grow) count of every date, is rewritten; it has
     one row per date, so the rewrite stays small.
     """
-    updates = BatchTable(f"{out_dir}/count_updates", COUNT_UPDATE_SCHEMA)
+    updates = BatchTable(f"{out_dir}/count_updates", COUNT_UPDATE_SCHEMA, merge=latest_counts)
     counts_path = f"{out_dir}/daily_export_counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         updates.write(batch, batch_id)
-        latest = updates.read(batch.sparkSession).groupBy("export_date").agg(
-            F.max("rows").alias("rows"), F.max("incidents").alias("incidents")
-        )
+        latest = latest_counts(updates.read(batch.sparkSession))
         write_table(latest.orderBy("export_date"), counts_path)
 
     stream = read_stream(spark, source, RAW_EXPORT_SCHEMA, max_files_per_trigger)

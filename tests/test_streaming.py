@@ -11,7 +11,9 @@ from riskledger import jobs
 from riskledger.functions.text import utc_date
 from riskledger.operators.classification import classify_records
 from riskledger.plans import medallion
+from riskledger.sources.workspace import latest_marker
 from riskledger.streaming.append import land_raw_exports, stream_classify_reports
+from riskledger.streaming.batches import BatchTable
 from riskledger.streaming.incremental import silver_first_records, stream_daily_export_counts, stream_gold_monthly, stream_silver_upsert
 
 
@@ -195,6 +197,28 @@ def test_restart_after_an_uncommitted_batch(spark, staged, scratch, sf001, job):
     assert replayed == clean
 
 
+def test_many_small_batches_equal_the_batch_result_after_merging(spark, scratch, data_root, monkeypatch):
+    monkeypatch.setattr(BatchTable.__init__, "__defaults__", (None, 3))
+    odd = f"{data_root}/odd"
+    results = {}
+    for table, order in (("incident_records", "_seq"), ("raw_incidents", "exported_at")):
+        files = split_into_files(f"{odd}/{table}.parquet", f"{scratch}/{table}_parts", order, 8)
+        os.makedirs(f"{scratch}/{table}")
+        arrive(files, f"{scratch}/{table}", 8)
+    for job, table in ((stream_silver_upsert, "incident_records"), (stream_gold_monthly, "incident_records"), (stream_daily_export_counts, "raw_incidents")):
+        results[job] = job(spark, f"{scratch}/{table}", f"{scratch}/{job.__name__}", 1)
+    for job, ledger in ((stream_silver_upsert, "silver"), (stream_gold_monthly, "gold_deltas"), (stream_gold_monthly, "amount_sketches"), (stream_daily_export_counts, "count_updates")):
+        assert latest_marker(spark, f"{scratch}/{job.__name__}/{ledger}-merged/current").startswith("6 ")
+    records, raw = jobs.records(spark, odd), jobs.raw_export(spark, odd)
+    silver = silver_first_records(records)
+    assert rows_of(results[stream_silver_upsert]) == rows_of(silver.select(*results[stream_silver_upsert].columns))
+    gold = medallion.gold_monthly_risk_summary(medallion.silver_rows(records))
+    columns = ["month", "risk_category", "incident_count", "avg_severity_score"]
+    assert rows_of(results[stream_gold_monthly].select(*columns)) == rows_of(gold.select(*columns))
+    counts = raw.groupBy(utc_date("exported_at").alias("export_date")).agg(F.countDistinct("_seq").alias("rows"), F.countDistinct("incident_id").alias("incidents"))
+    assert rows_of(results[stream_daily_export_counts]) == rows_of(counts)
+
+
 def test_streams_on_the_odd_tables_equal_batch(spark, scratch, data_root):
     odd = f"{data_root}/odd"
     files = split_into_files(f"{odd}/incident_records.parquet", f"{scratch}/parts", "_seq", 3)
