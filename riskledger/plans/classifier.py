@@ -47,6 +47,15 @@ def run_model_calls(reports: DataFrame, out_dir: str, client_factory=unconfigure
     return write_table(call_hosted_model(reports, client_factory, parallel_calls=parallel_calls), f"{out_dir}/model_calls", fmt)
 
 
+def run_live_classification(reports: DataFrame, out_dir: str, client_factory, parallel_calls: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Ask the hosted model about every report, save the call log, then classify from it.
+
+    A report without a usable reply gets its record from the keyword rules.
+    """
+    calls = run_model_calls(reports, out_dir, client_factory, parallel_calls, fmt)
+    return run_classify_with_model(reports, calls, out_dir, fmt)
+
+
 def run_train_report_classifier(reports: DataFrame, labels: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Fit the text classifier, save the model, the held-out accuracy and the predictions; return the predictions."""
     train_labels, held_out = holdout_split(labels)

@@ -101,6 +101,11 @@ def read_reports_json(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(F.col("pos").cast("long").alias("report_id"), "incident_text")
 
 
+def reports_from_texts(spark: SparkSession, texts: list[str]) -> DataFrame:
+    """A few given report texts as (report_id, incident_text), numbered from 0."""
+    return spark.createDataFrame(list(enumerate(texts)), "report_id long, incident_text string")
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Make a published table queryable by name from SQL (an external catalog table over ``path``).
 
