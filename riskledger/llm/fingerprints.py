@@ -2,8 +2,8 @@
 
 Every word of a text votes with the signed bits of its hash, weighted so that
 long, telling words count for more than short, common ones.  A bit of the
-fingerprint is the sign of its total.  Two votes are added at once, in the
-halves of a 64-bit number.
+fingerprint is the sign of its total, which has a 64-bit number of its own, so
+that any number of copies of a text can be added up.
 
 Neighbours are found in permuted block tables: the 64 bits are cut into six
 blocks, and each table keys fingerprints by another choice of three.  Two
@@ -24,9 +24,8 @@ BITS = 64
 BLOCKS = [11, 11, 11, 11, 10, 10]
 MAX_RADIUS = 3
 
-#: Longer words weigh no more than words of this length; totals stay below 2^31 for texts of 8 million words.
+#: Longer words weigh no more than words of this length.
 LONGEST_WEIGHED = 16
-PAIR_OF_BITS = (1 << 32) + 1
 
 
 def text_key(text: Column) -> Column:
@@ -48,15 +47,12 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     length = F.least(F.length("word"), F.lit(LONGEST_WEIGHED)).cast("long")
     votes = words.select("key.a", "key.b", F.xxhash64("word").alias("hash"), (length * length).alias("weight"))
     # A word votes on a quarter of the bits at a time, which keeps the generated loop small enough to be compiled.
-    quarter, half = BITS // 4, BITS // 2
-    votes = votes.select("a", "b", "hash", "weight", F.explode(F.array(*[F.lit(i) for i in range(0, half, quarter // 2)])).alias("shift"))
+    quarter = BITS // 4
+    votes = votes.select("a", "b", "hash", "weight", F.explode(F.array(*[F.lit(i) for i in range(0, BITS, quarter)])).alias("shift"))
     votes = votes.withColumn("hash", F.call_function("shiftrightunsigned", F.col("hash"), F.col("shift")))
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(PAIR_OF_BITS)) * F.col("weight")).alias(f"v{i}") for i in range(quarter // 2)]
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(1)) * F.col("weight")).alias(f"v{i}") for i in range(quarter)]
     totals = votes.groupBy("a", "b", "shift").agg(F.sum("weight").alias("all"), *sums)
-    signs = []
-    for i in range(quarter // 2):
-        low, high = F.col(f"v{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"v{i}", half)
-        signs += [F.when(total * 2 > F.col("all"), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for total, bit in ((low, i), (high, i + half))]
+    signs = [F.when(F.col(f"v{i}") * 2 > F.col("all"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(quarter)]
     bits = F.call_function("shiftleft", reduce(lambda x, y: x.bitwiseOR(y), signs), F.col("shift"))
     return totals.groupBy("a", "b").agg(F.bit_or(bits).alias("fingerprint")).select(F.struct("a", "b").alias("key"), "fingerprint")
 

@@ -102,6 +102,12 @@ def test_fingerprints_follow_the_words(spark, as_docs, prose, odd_texts):
     assert sum(differing(i, i + 30) < differing(i, (i + 1) % 30) for i in range(30)) >= 29
 
 
+def test_many_copies_have_the_fingerprint_of_one(spark):
+    text = "internationalisation " * 3000
+    one, many = (fp.fingerprints(spark.range(n).selectExpr(f"'{text}' AS text")).collect() for n in (1, 3000))
+    assert many == one and one[0]["fingerprint"] != 0
+
+
 def test_block_tables_find_every_neighbour(spark):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(60)]
