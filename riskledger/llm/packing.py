@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.llm.storage import SharedTables
-from riskledger.llm.vocabulary import fast_encoding
+from riskledger.llm.vocabulary import Encoder
 
 #: Groups that share the ranking of one length, so that a very common length isn't one task's work.
 RANK_GROUPS = 256
@@ -99,12 +99,12 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 1024, end
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = fast_encoding(shared.value)
+        encoder = Encoder(shared.value)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             pieces: list[np.ndarray] = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
                 for start in range(0, len(ids), max_tokens):
                     piece = ids[start : start + max_tokens]
                     rows.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

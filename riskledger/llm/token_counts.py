@@ -7,7 +7,6 @@ one for each pre-token in that set and runs merges only for the rest, once
 per distinct pre-token.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskledger.llm.pretokens import SPLIT, split_pretokens, text_blocks
-from riskledger.llm.vocabulary import fast_encoding, special_tokens
+from riskledger.llm.vocabulary import Encoder, special_pattern, special_tokens
 
 #: Distinct pre-tokens remembered per task before the memory of them starts afresh.
 REMEMBERED = 400_000
@@ -36,13 +35,13 @@ class MergedLengths(dict):
 
     def __init__(self, tokenizer_json: str, whole: set[str]):
         super().__init__(dict.fromkeys(whole, 1))
-        self.whole, self.encoding = whole, fast_encoding(tokenizer_json)
+        self.whole, self.encoder = whole, Encoder(tokenizer_json)
 
     def __missing__(self, pretoken: str) -> int:
         if len(self) >= len(self.whole) + REMEMBERED:
             self.clear()
             self.update(dict.fromkeys(self.whole, 1))
-        self[pretoken] = n = len(self.encoding.encode_ordinary(pretoken))
+        self[pretoken] = n = self.encoder.count(pretoken)
         return n
 
 
@@ -51,13 +50,12 @@ class TokenCounter:
 
     def __init__(self, tokenizer_json: str, whole: set[str]):
         self.lengths = MergedLengths(tokenizer_json, whole)
-        special = special_tokens(tokenizer_json)
-        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.special = special_pattern(tokenizer_json)
 
     def count(self, text: str) -> int:
-        parts = self.special.split(text)
-        blocks = (block for part in parts for block in text_blocks(part))
-        return len(parts) - 1 + sum(sum(map(self.lengths.__getitem__, split_pretokens(block))) for block in blocks)
+        parts = self.special.split(text)  # special strings stand at the odd places
+        blocks = (block for part in parts[::2] for block in text_blocks(part))
+        return len(parts) // 2 + sum(sum(map(self.lengths.__getitem__, split_pretokens(block))) for block in blocks)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, max_tokens: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

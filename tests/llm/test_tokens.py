@@ -103,6 +103,15 @@ def test_packing_places_every_id_once(as_docs, json_file, texts):
     assert pack_documents(as_docs(["x"]).where("doc_id < 0"), json_file).collect() == []
 
 
+def test_very_long_white_space_is_encoded_like_any_text(as_docs, json_file, prose):
+    # Made-up documents with runs of white space that are longer than most whole texts.
+    texts = [" " * 1_200_000 + "x", "<|endoftext|>" + prose(50) + "\n\t " * 400_000 + "<|endoftext|> end", prose(20)]
+    ids = library_ids(json_file, texts)
+    counts = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(as_docs(texts), json_file).collect()}
+    assert counts == {i: len(found) for i, found in enumerate(ids)}
+    check_packing(pack_documents(as_docs(texts), json_file).collect(), [i + [0] for i in ids], 1024)
+
+
 def test_packs_use_every_piece_and_leave_little_room():
     histogram = {length: 1 + 10_000_000 // length for length in range(1, 1025)}
     patterns = shortest_pack_first(histogram, 1024)
