@@ -116,7 +116,13 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that with the smallest id; null ids count as one id."""
-    groups = group_near_copies(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped[id_col]), "left_anti")
+    """``docs`` with exactly one row of each near-duplicate group, that with the smallest id; null ids sort last.
+
+    Rows are saved with a number of their own, which tells them apart where
+    ids are missing or repeated.
+    """
+    rows = SharedTables(docs.sparkSession, "near-copy-rows").write("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    groups = group_near_copies(rows.select(order.alias("_order"), text_col), shingle_words, max_bits, "_order", text_col)
+    kept = groups.where("_order.row = component_id.row").select(F.col("_order.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -68,6 +68,21 @@ def test_near_copies_are_the_components_of_close_fingerprints(as_docs, prose, od
     assert left == set(least.values())
 
 
+def test_one_row_of_each_near_copy_group_stays_whatever_the_ids(as_docs, prose):
+    clean = {prose(60): None, prose(70): None, prose(80): 3, prose(90): 5}
+    texts, ids, expected = [*clean], [*clean.values()], [*clean.values()]
+    for group in ([None, 7, None], [None, None, None], [3, 5, 3]):
+        base = prose(300)
+        texts += [base, base.replace(" ", "  "), base + " "]  # different texts of equal words
+        ids += group
+        expected.append(min((i for i in group if i), default=None))
+    left = drop_near_copies(as_docs(texts, ids=ids))
+    assert left.columns == as_docs(texts).columns
+    rows = left.collect()
+    assert {r["text"]: r["doc_id"] for r in rows if r["text"] in clean} == clean
+    assert sorted(r["doc_id"] or 0 for r in rows) == sorted(i or 0 for i in expected)
+
+
 def test_the_byte_index_finds_every_close_pair(spark):
     import random
 
