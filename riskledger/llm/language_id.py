@@ -8,7 +8,6 @@ to calibrate the probabilities and to find the score below which a prediction
 is not to be trusted.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ MAX_PER_LANGUAGE = 250
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 #: Digits, punctuation and white space all count as one space.
 PLAIN = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
@@ -63,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = softmax(subword_shares(text) @ self.scores + self.bias)
         return self.languages[int(p.argmax())], float(p.max())

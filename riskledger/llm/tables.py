@@ -1,7 +1,8 @@
 """One function per job over a data folder: ``(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents`` (doc_id, text, lang) and ``pages`` (page_id, url)
-as Parquet tables.  The tokenizer files come from the folder that the
+The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+Parquet tables.  The tokenizer files come from the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from riskledger.llm.byte_bpe import decode_ids, encode_texts
 from riskledger.llm.exact_copies import group_exact_copies
 from riskledger.llm.language_id import add_language, fit_on_documents
+from riskledger.llm.lexical_search import search_documents
 from riskledger.llm.near_copies import group_near_copies
 from riskledger.llm.packing import pack_documents
+from riskledger.llm.quality_rules import judge_quality
 from riskledger.llm.repeated_passages import remove_repeated_passages
 from riskledger.llm.token_counts import count_tokens
 from riskledger.llm.url_filter import judge_urls
 from riskledger.sources.tables import table_path
 
 #: Which hosts and paths the crawl may keep; everything else is judged by its looks.
-URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,3 +90,14 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by fingerprints at most three bits apart."""
     return group_near_copies(documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are fit for training, with the measures behind it."""
+    judged = judge_quality(documents(spark, data_dir))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_words")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

@@ -44,7 +44,7 @@ def test_events_fold_into_final_messages(spark):
     assert format_conversations(events.where("seq < 0")).collect() == []
 
 
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def test_the_longest_rule_decides(spark):
