@@ -22,23 +22,28 @@ MIN_KEPT_PERCENT = 60
 #: Phrases of page furniture, found in any case.
 BOILERPLATE = ["accept all cookies", "all rights reserved", "click here", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy", "share on facebook", "skip to content", "terms of use"]
 
+def _count_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def _share_of_words(line: Column, pattern: str, percent: int) -> Column:
+    """Whether over ``percent`` of the words hold the pattern; words are only counted where one does."""
+    return line.rlike(pattern) & (100 * F.regexp_count(line, F.lit(pattern + r"[^\x20\x09-\x0D]*")) > percent * _count_words(line))
+
+
 #: What a line fails on, in the order in which the rules are tried; each takes the line.
 LINE_RULES = {
-    # Over half of the words hold symbols that prose hardly uses.
-    "symbols": lambda line: 2 * F.regexp_count(line, F.lit(r"[#*$%&|<>][^\x20\x09-\x0D]*")) > _count_words(line),
-    # Over a third of the words carry signs such as !! and ?!.
-    "punctuation": lambda line: 3 * F.regexp_count(line, F.lit(r"[!?]{2}[^\x20\x09-\x0D]*")) > _count_words(line),
+    # Half of the words hold symbols that prose hardly uses.
+    "symbols": lambda line: _share_of_words(line, r"[#*$%&|<>]", 50),
+    # A third of the words carry signs such as !! and ?!.
+    "punctuation": lambda line: _share_of_words(line, r"[!?]{2}", 33),
     # Entries divided by bars, bullets or arrows.
-    "navigation": lambda line: F.regexp_count(line, F.lit(r"[|•·›»→](?=[\x20\x09-\x0D]|$)")) >= 3,
+    "navigation": lambda line: line.rlike(r"(?:[|•·›»→](?:[\x20\x09-\x0D][^|•·›»→]*|$)){3}"),
     # A short line about the page itself.
-    "boilerplate": lambda line: (_count_words(line) <= 30) & line.rlike("(?i)" + "|".join(BOILERPLATE)),
+    "boilerplate": lambda line: line.rlike("(?i)" + "|".join(BOILERPLATE)) & (_count_words(line) <= 30),
 }
 
 
-def _count_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
-
-
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.array_remove(F.split(text, WHITE_SPACE), "")
@@ -86,10 +91,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), words_of(text).alias("_words"), F.split(text, "\n").alias("_lines"))
     last = F.size("_words") - WINDOW  # the last place where a window starts
-    hashes = F.when(last < 0, F.array().cast("array<bigint>")).otherwise(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])))
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]))
     rows = rows.withColumns(
         {
-            "_hashes": hashes,
+            "_hashes": F.when(last < 0, F.array().cast("array<bigint>")).otherwise(hashes),
             "_worded": F.filter("_lines", lambda line: F.length(_without(line, " \t\n\x0b\f\r")) > 0),
             "_good": F.filter("_lines", lambda line: failed_rule(line).isNull()),
         }
@@ -105,7 +110,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.length("_text") - F.length(_without(F.col("_text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_covered(_repeated_starts(F.col("_windows"))), F.lit(0)).cast("long").alias("n_repeat_words"),
-        _count_words(F.col("cleaned")).cast("long").alias("kept_words"),
+        F.when(F.size("_good") == F.size("_lines"), F.size("_words")).otherwise(_count_words(F.col("cleaned"))).cast("long").alias("kept_words"),
         "cleaned",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
