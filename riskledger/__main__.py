@@ -3,7 +3,7 @@
 ``python -m riskledger <name> <data_dir> [--show N]`` runs a report or job over
 the register's Parquet tables.  Three jobs take other inputs:
 
-* ``clean-csv <export.csv> --out DIR`` publishes the fact table of a CSV export;
+* ``clean-csv <file or folder> --out DIR`` publishes the fact table of a CSV export;
 * ``classify-json <reports.json> --out DIR [--client module:factory]``
   classifies a JSON array of texts;
 * ``classify-text <text>`` classifies one text and prints its record.
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger import jobs
 from riskledger.operators.classification import classify_records
 from riskledger.plans.classifier import run_classify_report_batch, run_live_classification
-from riskledger.plans.etl import run_etl_clean_export
+from riskledger.plans.etl import run_clean_csv
 from riskledger.session import build_session
-from riskledger.sources.tables import read_raw_csv, read_reports_json, reports_from_texts
+from riskledger.sources.tables import read_reports_json, reports_from_texts
 
 
 def available() -> list[str]:
@@ -41,7 +41,7 @@ def available() -> list[str]:
 
 
 def clean_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_etl_clean_export(read_raw_csv(spark, args.input), args.out, args.as_of)["fact"]
+    return run_clean_csv(spark, args.input, args.out, args.as_of)["fact"]
 
 
 def classify_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,7 +49,7 @@ def classify_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.client:
         return run_classify_report_batch(reports, args.out)["classified"]
     module, _, factory = args.client.partition(":")
-    return run_live_classification(reports, args.out, getattr(importlib.import_module(module), factory))
+    return run_live_classification(reports, args.out, getattr(importlib.import_module(module), factory))["classified"]
 
 
 def classify_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

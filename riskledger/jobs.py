@@ -445,6 +445,46 @@ def inject_export_defects(spark, data_dir):
     return inject(records(spark, data_dir))
 
 
+def export_version_changes(spark, data_dir):
+    """What changed between consecutive exported versions of each incident."""
+    from riskledger.plans.lineage import export_version_changes as changes
+
+    return changes(raw_export(spark, data_dir), job_dir(spark, "export_version_changes", data_dir))
+
+
+def trace_records_to_gold(spark, data_dir):
+    """Where each landed record counts in the monthly gold table, and what cleaning changed."""
+    from riskledger.plans.lineage import trace_records_to_gold as trace
+
+    return trace(records(spark, data_dir), job_dir(spark, "trace_records_to_gold", data_dir))
+
+
+def month_end_backlog(spark, data_dir):
+    """Open incidents and their worth per business unit as the register stood at each month end."""
+    from riskledger.operators.month_ends import month_end_backlog as backlog
+
+    return backlog(raw_export(spark, data_dir))
+
+
+def restated_monthly_figures(spark, data_dir):
+    """Figures of past months that later exports changed."""
+    from riskledger.operators.month_ends import restated_monthly_figures as restated
+
+    return restated(raw_export(spark, data_dir))
+
+
+def classified_reports_to_fact(spark, data_dir):
+    """Append the incidents that only reports know to the fact table; return the extended table."""
+    from riskledger.plans.fact_append import append_reported_incidents
+
+    fact_rows(spark, data_dir)  # publishes the cleaned export first where that is due
+    published = job_dir(spark, "etl_clean_export", data_dir)
+    out = table_state_dir(spark, "classified_reports_to_fact", data_dir, "raw_incidents")
+    links = read_table(spark, data_dir, "report_incidents")
+    tables = append_reported_incidents(incident_reports(spark, data_dir), links, f"{published}/fact_incidents", f"{published}/gold_monthly_summary", out, AS_OF)
+    return tables["fact"]
+
+
 # ---------------------------------------------------------------- streaming
 
 def land_raw_exports(spark, data_dir):

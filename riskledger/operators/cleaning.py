@@ -20,7 +20,7 @@ from riskledger.vocab import RAW_TEXT_COLUMNS, TRIMMED_COLUMNS
 IMPUTE_KEYS = ["risk_category", "severity"]
 
 
-def standardize_export_rows(raw: DataFrame) -> DataFrame:
+def standardize_export_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type and standardise raw export rows; one output row per input row.
 
     Missing tokens become null; seven dimension columns lose surrounding
@@ -28,7 +28,7 @@ def standardize_export_rows(raw: DataFrame) -> DataFrame:
     unit is title-cased per run of letters; dates must be real yyyy-M-d dates;
     a missing report date takes the occurrence date; amount and resolution
     days must be decimal text; the control flag is true only for 'true' (any
-    case) or '1'.  ``_seq`` is carried.
+    case) or '1'.  ``_seq`` and the columns named in ``carry`` pass unchanged.
     """
     v = {c: null_if_missing(c) for c in RAW_TEXT_COLUMNS}
     for c in TRIMMED_COLUMNS:
@@ -50,6 +50,7 @@ def standardize_export_rows(raw: DataFrame) -> DataFrame:
         v["reported_by_role"].alias("reported_by_role"),
         control_flag(v["control_failure"]).alias("control_failure"),
         F.col("_seq"),
+        *carry,
     )
 
 

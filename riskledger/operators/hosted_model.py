@@ -8,12 +8,15 @@ never enter the query plan) returning an object with ``provider`` and
 each attempt is logged as a row, with the reply or the error.
 """
 
+import json
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from riskledger.schemas import REPLY_LOG_SCHEMA
@@ -88,3 +91,67 @@ def call_hosted_model(
     if parallel_calls:
         texts = texts.repartition(parallel_calls)
     return texts.mapInPandas(run, REPLY_LOG_SCHEMA)
+
+
+class _Journal:
+    """What one group of calls has answered so far, a line for each call, kept across attempts of the task.
+
+    Lines are flushed one by one, so the folder's file system must keep what
+    was flushed when a writer dies, as local, network and HDFS folders do.
+    """
+
+    def __init__(self, folder: str):
+        self.files, self.folder = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "file://", 1))
+        self.files.create_dir(self.folder, recursive=True)
+        self.stream = None
+
+    def answers(self) -> dict[int, dict]:
+        found = {}
+        for file in self.files.get_file_info(fs.FileSelector(self.folder)):
+            with self.files.open_input_stream(file.path) as stream:
+                for line in stream.read().split(b"\n")[:-1]:  # a line without an end was cut off
+                    entry = json.loads(line)
+                    found.setdefault(entry["report_id"], entry)
+        return found
+
+    def add(self, entry: dict) -> None:
+        if self.stream is None:
+            self.stream = self.files.open_output_stream(f"{self.folder}/{uuid.uuid4().hex}", buffer_size=0)
+        self.stream.write(json.dumps(entry).encode() + b"\n")
+        self.stream.flush()
+
+    def close(self) -> None:
+        if self.stream is not None:
+            self.stream.close()
+
+
+def ask_once(requests: DataFrame, client_factory: Callable[[], object], journal: str, groups: int | None = None) -> DataFrame:
+    """Ask the hosted model about every request exactly once; one log row each, without retries.
+
+    Answers and errors go to ``journal``, a folder that all executors share,
+    before the next call is made.  A task that is started again, or a later run
+    with the same journal and ``groups``, takes from there what was answered
+    and asks only the rest.  Speculative execution would run a task twice at
+    the same time and should be off.  ``groups`` is the number of tasks, and so
+    of calls at once (by default the session's shuffle partitions).
+    """
+    groups = groups or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log = _Journal(f"{journal}/{groups}-{TaskContext.get().partitionId()}")
+        known, client = log.answers(), None
+        try:
+            for batch in batches:
+                rows = []
+                for report_id, text in zip(batch["report_id"].tolist(), batch["incident_text"], strict=True):
+                    if report_id not in known:
+                        client = client or client_factory()
+                        known[report_id] = {"report_id": report_id, **_call(client, text, 1)[0]}
+                        log.add(known[report_id])
+                    rows.append(known[report_id])
+                out = pd.DataFrame(rows, columns=[f.name for f in REPLY_LOG_SCHEMA.fields])
+                yield out.astype({"report_id": "int64", "attempt": "int32", "latency_ms": "int64"})
+        finally:
+            log.close()
+
+    return requests.select("report_id", "incident_text").repartition(groups, "report_id").mapInPandas(run, REPLY_LOG_SCHEMA)

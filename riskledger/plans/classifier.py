@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from riskledger.operators.classification import classify_records, report_batch_summary, report_digest_lines
-from riskledger.operators.hosted_model import call_hosted_model, unconfigured_client
+from riskledger.operators.hosted_model import ask_once, call_hosted_model, unconfigured_client
 from riskledger.operators.model_replies import classify_reports_with_model
 from riskledger.operators.text_model import fit_text_classifier, holdout_accuracy, holdout_split, predict_categories
 from riskledger.sources.tables import write_json_records, write_table
@@ -22,12 +22,17 @@ def run_classify_report_batch(reports: DataFrame, out_dir: str, fmt: str = "parq
     """
     records = write_table(classify_records(reports), f"{out_dir}/classified", fmt)
     write_json_records(records.drop("report_id"), f"{out_dir}/classified_json")
+    return {"classified": records} | _write_digest(records, out_dir, fmt)
+
+
+def _write_digest(records: DataFrame, out_dir: str, fmt: str) -> dict:
+    """Write and log the digest lines and the batch summary of saved records."""
     digest = write_table(report_digest_lines(records), f"{out_dir}/digest_lines", fmt)
     summary = write_table(report_batch_summary(records), f"{out_dir}/batch_summary", fmt)
     log.info("digest lines written: %d", digest.count())
     for row in summary.select("summary_text").collect():
         log.info("batch summary:\n%s", row.summary_text)
-    return {"classified": records, "digest": digest, "summary": summary}
+    return {"digest": digest, "summary": summary}
 
 
 def run_classify_with_model(reports: DataFrame, replies: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -47,13 +52,21 @@ def run_model_calls(reports: DataFrame, out_dir: str, client_factory=unconfigure
     return write_table(call_hosted_model(reports, client_factory, parallel_calls=parallel_calls), f"{out_dir}/model_calls", fmt)
 
 
-def run_live_classification(reports: DataFrame, out_dir: str, client_factory, parallel_calls: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Ask the hosted model about every report, save the call log, then classify from it.
+def run_live_classification(
+    reports: DataFrame, out_dir: str, client_factory, groups: int | None = None, requests: DataFrame | None = None, fmt: str = "parquet"
+) -> dict:
+    """Ask the hosted model about every report once, then classify from the saved call log.
 
-    A report without a usable reply gets its record from the keyword rules.
+    A report whose call or answer failed gets its record from the keyword
+    rules.  Records are written as a table and as JSON Lines, with digest lines
+    and a batch summary.  A run that was stopped goes on where it was: see
+    :func:`riskledger.operators.hosted_model.ask_once`.  ``requests`` holds
+    (report_id, incident_text) to send in place of the reports' own texts, such
+    as texts with names masked.
     """
-    calls = run_model_calls(reports, out_dir, client_factory, parallel_calls, fmt)
-    return run_classify_with_model(reports, calls, out_dir, fmt)
+    calls = write_table(ask_once(reports if requests is None else requests, client_factory, f"{out_dir}/call_journal", groups), f"{out_dir}/model_calls", fmt)
+    records = run_classify_with_model(reports, calls, out_dir, fmt)
+    return {"calls": calls, "classified": records} | _write_digest(records, out_dir, fmt)
 
 
 def run_train_report_classifier(reports: DataFrame, labels: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,8 @@ from riskledger.functions.money import exact_sum_or_zero
 from riskledger.operators.cleaning import drop_undated, first_per_key, impute_median_exact, standardize_export_rows
 from riskledger.operators.enrich import DERIVED_COLUMNS, derive_incident_fields
 from riskledger.operators.reports import gold_monthly_summary
+from riskledger.schemas import RAW_CSV_SCHEMA
+from riskledger.sources.csv_blocks import land_csv
 from riskledger.sources.tables import register_table, write_csv, write_table
 from riskledger.vocab import RAW_TEXT_COLUMNS
 
@@ -90,6 +92,17 @@ def run_etl_clean_export(raw: DataFrame, out_dir: str, as_of: str, fmt: str = "p
     return {"fact": fact, "gold": gold, "report": report}
 
 
+def run_clean_csv(spark: SparkSession, path: str, out_dir: str, as_of: str, fmt: str = "parquet") -> dict:
+    """Publish the fact table and all that goes with it from CSV export files.
+
+    ``path`` is one file or a folder of files; rows follow each other by file
+    name, then by line, and the first dated row of an incident is kept.  The
+    files are read once, into a table that the cleaning steps then share.
+    """
+    raw = land_csv(spark, path, RAW_CSV_SCHEMA, f"{out_dir}/landed_csv", fmt=fmt)
+    return run_etl_clean_export(raw, out_dir, as_of, fmt)
+
+
 AUDIT_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("rows_loaded", T.LongType()),

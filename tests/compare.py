@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-PROJECT_TABLES = ["raw_incidents", "incident_records", "incident_reports", "model_replies", "report_labels", "risk_taxonomy"]
+PROJECT_TABLES = ["raw_incidents", "incident_records", "incident_reports", "model_replies", "report_labels", "report_incidents", "risk_taxonomy"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from riskledger import jobs
-from riskledger.plans import etl_sql
+from riskledger.plans import etl_sql, history_sql
 
 CASES = [
     ("standardize_export_rows", jobs.standardize_export_rows_job, etl_sql.STANDARDIZED_EXPORT_SQL),
@@ -36,6 +36,9 @@ CASES = [
     ("late_export_rows", jobs.late_export_rows, etl_sql.LATE_EXPORT_ROWS_SQL),
     ("incident_current_state", jobs.incident_current_state, etl_sql.INCIDENT_CURRENT_STATE_SQL),
     ("quarantine_invalid_rows", jobs.quarantine_invalid_rows, etl_sql.QUARANTINE_INVALID_ROWS_SQL),
+    ("month_end_backlog", jobs.month_end_backlog, history_sql.MONTH_END_BACKLOG_SQL),
+    ("restated_monthly_figures", jobs.restated_monthly_figures, history_sql.RESTATED_MONTHLY_FIGURES_SQL),
+    ("export_version_changes", jobs.export_version_changes, history_sql.EXPORT_VERSION_CHANGES_SQL),
 ]
 
 
