@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.pretokens import split_pretokens, text_blocks
 
-#: Distinct pre-tokens a worker remembers, in about 200 MB, before the memory of them starts afresh.
-REMEMBERED = 1_000_000
+#: Memory in bytes that a worker gives to resolved pre-tokens before it forgets them all.
+REMEMBERED_BYTES = 32 << 20
+#: Rows encoded before they are passed on.
+ROWS_AT_ONCE = 500
+#: What an entry takes beside its text and ids.
+ENTRY_BYTES = 160
 
 
 def read_ranks(rank_file: str) -> list[bytes]:
@@ -127,17 +131,19 @@ class ByteBpe:
         self.whole = whole
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _resolve(self, pretokens: list[str]) -> None:
         new = set(pretokens).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
-            new = set(pretokens)
+            self.known_bytes, new = 0, set(pretokens)
         new = list(new)
         encoded = [s.encode() for s in new]
         for string, word, rank in zip(new, encoded, self.whole.find(encoded), strict=True):
             ids = [rank] if rank >= 0 else merge_bytes(word, self.ranks)
             self.known[string] = array("i", ids).tobytes()
+            self.known_bytes += ENTRY_BYTES + len(word) + 4 * len(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as consecutive 32-bit integers."""
@@ -160,8 +166,19 @@ def worker_encoder(name: str, shared: Broadcast) -> ByteBpe:
     return _ENCODERS[name]
 
 
-def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text: (id, ids array<int>).
+def _decoded(ids: pa.ListArray, tokens: np.ndarray) -> pa.Array:
+    """The bytes that each row's ids stand for; null for null."""
+    values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    rows = zip(offsets[:-1], offsets[1:], ids.is_valid().to_pylist(), strict=True)
+    return pa.array([b"".join(tokens[values[a:b]].tolist()) if ok else None for a, b, ok in rows], pa.binary())
+
+
+def _token_array(tokens: list[bytes]) -> np.ndarray:
+    return np.array([*tokens, b""], object)[:-1]
+
+
+def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """Token ids of every whole text: (id, ids array<int>), with ``decode`` also the bytes they decode to.
 
     ``rank_file`` is the content of a rank file.  Special tokens are not
     known here: their strings are ordinary text.  A null or empty text has no
@@ -172,14 +189,18 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_encoder(name, shared)
-        for batch in batches:
-            ids = [bpe.encode(t) if t else b"" for t in batch["text"].to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)], names=["id", "ids"])
+        table = _token_array(bpe.whole.tokens) if decode else None
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                encoded = [bpe.encode(t.as_py()) if t.is_valid else b"" for t in batch["text"]]
+                offsets = np.cumsum([0, *map(len, encoded)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+                columns = {"id": batch["id"], "ids": ids} | ({"decoded": _decoded(ids, table)} if decode else {})
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(encode, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>" + (", decoded binary" if decode else "")).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids", output_col: str = "decoded") -> DataFrame:
@@ -187,13 +208,9 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids", output_
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = np.array([*shared.value, b""], object)[:-1]
+        tokens = _token_array(shared.value)
         for batch in batches:
-            ids = batch[ids_col]
-            values = ids.values.to_numpy(zero_copy_only=False)
-            offsets = ids.offsets.to_numpy()
-            texts = [b"".join(tokens[values[a:b]].tolist()) if ok else None for a, b, ok in zip(offsets[:-1], offsets[1:], ids.is_valid().to_pylist(), strict=True)]
-            columns = {n: batch[n] for n in batch.schema.names if n != output_col} | {output_col: pa.array(texts, pa.binary())}
+            columns = {n: batch[n] for n in batch.schema.names if n != output_col} | {output_col: _decoded(batch[ids_col], tokens)}
             yield pa.RecordBatch.from_pydict(columns)
 
     kept = [f for f in encoded.schema.fields if f.name != output_col]

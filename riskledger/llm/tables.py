@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm.byte_bpe import decode_ids, encode_texts
+from riskledger.llm.byte_bpe import encode_texts
 from riskledger.llm.exact_copies import group_exact_copies
 from riskledger.llm.language_id import add_language, fit_on_documents
 from riskledger.llm.lexical_search import search_documents
@@ -49,8 +49,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(documents(spark, data_dir), ranks), ranks)
+    decoded = encode_texts(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

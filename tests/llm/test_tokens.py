@@ -56,7 +56,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(as_docs, rank_file,
 
     tokens = read_ranks(rank_file)
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    together = encode_texts(as_docs(texts), rank_file, decode=True).collect()
     got = {r["doc_id"]: r for r in decode_ids(encode_texts(as_docs(texts), rank_file), rank_file).collect()}
+    assert {r["doc_id"]: r for r in together} == got
     for i, t in enumerate(texts):
         assert got[i]["ids"] == library.encode_ordinary(t or "")
         assert bytes(got[i]["decoded"]) == (t or "").encode()
