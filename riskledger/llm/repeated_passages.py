@@ -205,28 +205,38 @@ def cut_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     return cut
 
 
+def _kept_texts(cut: DataFrame) -> DataFrame:
+    """``cut`` with ``kept`` as text; characters cut in half go too."""
+    kept = [f for f in cut.schema.fields if f.name != "kept"]
+
+    def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [b.decode("utf-8", errors="ignore") for b in batch["kept"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pa.array(texts, pa.string())], names=[*(f.name for f in kept), "kept"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    return cut.select(*[f.name for f in kept], "kept").mapInArrow(as_text, f"{schema}, kept string")
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """What removing repeated passages leaves of every row: (id, n_bytes, n_removed, n_spans, kept_sha256).
+    """What removing repeated passages leaves of every row: (id, n_bytes, n_removed, n_spans, kept_sha256, text).
 
-    A null text counts as empty; null ids and repeated rows give a row each.
+    The digest is that of the remaining bytes; ``text`` leaves out characters
+    that were cut in half.  A null text counts as empty; null ids and repeated
+    rows give a row each.
     """
     cut = cut_passages(docs, length, id_col, text_col)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
-    found = cut.select("doc", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+    found = _kept_texts(cut.select("doc", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256", "kept"))
     text = F.coalesce(text_col, F.lit(""))
-    whole = docs.select(F.col(id_col), _doc_key(id_col, text_col).alias("doc"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_sha"))
+    whole = docs.select(F.col(id_col), _doc_key(id_col, text_col).alias("doc"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_sha"), text.alias("_text"))
     joined = whole.join(found, "doc", "left")
-    return joined.select(id_col, "n_bytes", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")], F.coalesce("kept_sha256", "_sha").alias("kept_sha256"))
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")]
+    return joined.select(id_col, "n_bytes", *counts, F.coalesce("kept_sha256", "_sha").alias("kept_sha256"), F.coalesce("kept", "_text").alias("text"))
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of the texts; characters cut in half go too."""
-
-    def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b.decode("utf-8", errors="ignore") for b in batch["kept"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["_doc"], pa.array(texts, pa.string())], names=["_doc", "_kept"])
-
-    cut = cut_passages(docs, length, id_col, text_col).select(F.col("doc").alias("_doc"), "kept").mapInArrow(as_text, "_doc long, _kept string")
+    cut = _kept_texts(cut_passages(docs, length, id_col, text_col).select("doc", "kept")).select(F.col("doc").alias("_doc"), F.col("kept").alias("_kept"))
     joined = docs.withColumn("_doc", _doc_key(id_col, text_col)).join(cut, "_doc", "left")
     return joined.withColumn(text_col, F.coalesce("_kept", text_col)).select(docs.columns)

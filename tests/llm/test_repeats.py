@@ -15,7 +15,7 @@ def test_repeated_passages_equal_a_count_of_all_windows(as_docs, prose, odd_text
         "ab" * 300, "ba" * 220, *odd_texts, *odd_texts,
     ]
     for length in (64, 200, 400):
-        got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(as_docs(texts), length).collect()}
+        got = {r[0]: tuple(r[1:5]) for r in remove_repeated_passages(as_docs(texts), length).collect()}
         assert [got[i] for i in range(len(texts))] == without_repeats(texts, length)
 
 

@@ -119,3 +119,9 @@ def test_block_tables_find_every_neighbour(spark):
     apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
     expected = {(a, b, apart(a, b)) for a in asked for b in signed if apart(a, b) <= 3}
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_a_text_without_a_letter_has_no_language(spark, as_docs):
+    labelled = as_docs(["the cat and the dog"] * 30)
+    model = fit_on_documents(labelled)
+    assert [model.predict(t)[0] for t in ("½ ² 12", "_ !", "a½")] == ["und", "und", "en"]
