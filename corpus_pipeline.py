@@ -17,6 +17,9 @@ from riskledger.llm.storage import SharedTables
 from riskledger.llm.tables import is_held_out, tokenizer_file
 from riskledger.sources.tables import table_path
 
+#: Bytes of a passage that may stand in one place only: the shortest passages of over 50 words measured in four languages.
+PASSAGE_BYTES = 240
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is recognised with enough certainty."""
@@ -35,8 +38,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes that also stand elsewhere."""
-    left = without_repeated_passages(docs)
+    """Documents without the passages, of over 50 words or so, that also stand elsewhere."""
+    left = without_repeated_passages(docs, PASSAGE_BYTES)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
