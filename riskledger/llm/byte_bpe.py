@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.pretokens import split_pretokens, text_blocks
 
 #: Memory in bytes that a worker gives to resolved pre-tokens before it forgets them all.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 96 << 20
 #: Rows encoded before they are passed on.
 ROWS_AT_ONCE = 500
 #: What an entry takes beside its text and ids.
