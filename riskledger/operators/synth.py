@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from riskledger.schemas import RAW_EXPORT_SCHEMA
 
 # Roles that file incident reports, drawn uniformly.
-REPORTER_ROLES = ["Branch Manager", "Risk Officer", "IT Support", "Compliance Officer", "Team Lead", "Customer Service Rep"]
+REPORTER_ROLES = ["Payments Analyst", "Fraud Investigator", "Treasury Dealer", "Teller"]
 
 # Default defect rates of a stand-in export.
 DEFAULT_RATES = {
-    "impossible_date": 0.03,
-    "blank_amount": 0.06,
-    "blank_report_date": 0.02,
-    "control_failure": 0.35,
-    "duplicate": 0.02,
+    "impossible_date": 0.025,
+    "blank_amount": 0.1,
+    "blank_report_date": 0.05,
+    "control_failure": 0.25,
+    "duplicate": 0.04,
 }
 
 # How often each slip changes a unit or category; one value can have several.
 TYPING_SLIPS = {"no_capitals": 0.12, "caps_lock": 0.08, "trailing_tab": 0.05, "leading_spaces": 0.04}
 
-IMPOSSIBLE_DATE = "31/02/2025"
-
-# Workflow states drawn for replica rows, with their weights.
-STATUS_WEIGHTS = [("Open", 0.15), ("In Progress", 0.20), ("Closed", 0.65)]
+IMPOSSIBLE_DATE = "2025-11-31"
 
 # Spread of the log-normal factor applied to replica amounts.
-AMOUNT_SIGMA = 0.6
+AMOUNT_SIGMA = 0.25
+
+# Most days that a report comes after its incident, and that closing one takes.
+LONGEST_LAG, LONGEST_RESOLUTION = 30, 90
 
 
 def uniform(seed: int, field: str) -> Column:
@@ -73,12 +73,18 @@ def typed_by_hand(c: Column, seed: int, field: str) -> Column:
     return c
 
 
+def _status_weights(records: DataFrame) -> list[tuple[str, float]]:
+    """The records' most frequent states of work with their counts, ten at most."""
+    counts = records.where(F.col("status").isNotNull()).groupBy("status").count().orderBy(F.desc("count"), "status").limit(10)
+    return [(r["status"], float(r["count"])) for r in counts.collect()] or [("Open", 1.0)]
+
+
 def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1, rates: dict | None = None) -> DataFrame:
     """Turn typed incident records into a messy raw export.
 
     ``replicas`` multiplies the size: replica 0 keeps each record's values,
-    further replicas get their own incident ids, a weighted status draw and
-    the amount times a log-normal factor.  A ``duplicate`` share of rows is
+    further replicas get their own incident ids, a status drawn as often as the
+    records have it, and the amount times a log-normal factor.  A ``duplicate`` share of rows is
     exported again with a new ``_seq`` and a later export time.  Typing slips
     hit unit and category, impossible dates the occurrence date, blanks the
     amount and report date.
@@ -94,7 +100,7 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
         "_copy", F.explode("_copies")
     )
     occurred = F.when(uniform(seed, "impossible_date") < r["impossible_date"], F.lit(IMPOSSIBLE_DATE)).otherwise(F.col("date_occurred"))
-    lag = F.floor(uniform(seed, "lag") * 13).cast("int")
+    lag = F.floor(uniform(seed, "lag") * (LONGEST_LAG + 1)).cast("int")
     reported_date = F.date_format(F.date_add(F.try_to_date(F.col("date_occurred"), "yyyy-MM-dd"), lag), "yyyy-MM-dd")
     reported = F.when(uniform(seed, "blank_report_date") < r["blank_report_date"], F.lit("")).otherwise(F.coalesce(reported_date, F.lit("")))
     replica = F.col("_replica") > 0
@@ -104,9 +110,9 @@ def inject_export_defects(records: DataFrame, seed: int = 42, replicas: int = 1,
     amount = F.when(
         (uniform(seed, "blank_amount") < r["blank_amount"]) | base_amount.isNull(), F.lit("")
     ).otherwise(F.format_string("%.2f", base_amount))
-    status = F.when(replica, weighted_choice(uniform(seed, "status"), STATUS_WEIGHTS)).otherwise(F.col("status"))
+    status = F.when(replica, weighted_choice(uniform(seed, "status"), _status_weights(records))).otherwise(F.col("status")) if replicas > 1 else F.col("status")
     closed = status == "Closed"
-    resolution = F.when(closed, (F.floor(uniform(seed, "resolution") * 120) + 1).cast("int").cast("string")).otherwise(F.lit(""))
+    resolution = F.when(closed, (F.floor(uniform(seed, "resolution") * LONGEST_RESOLUTION) + 1).cast("int").cast("string")).otherwise(F.lit(""))
     role = weighted_choice(uniform(seed, "role"), [(x, 1.0) for x in REPORTER_ROLES])
     control = F.when(uniform(seed, "control") < r["control_failure"], F.lit("True")).otherwise(F.lit("False"))
     incident_id = F.when(F.col("_replica") == 0, F.col("incident_id")).otherwise(

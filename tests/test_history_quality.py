@@ -171,6 +171,7 @@ def test_synthetic_replicas_draw_status_and_amounts(spark, sf001):
     records = jobs.records(spark, sf001)
     messy = inject_export_defects(records, seed=3, replicas=3).where(F.col("incident_id").endswith("-2")).cache()
     shares = {r.status: r["count"] / messy.count() for r in messy.groupBy("status").count().collect()}
-    assert abs(shares["Closed"] - 0.65) < 0.03 and abs(shares["Open"] - 0.15) < 0.03
+    given = {r.status: r["count"] / records.count() for r in records.groupBy("status").count().collect()}
+    assert shares.keys() == given.keys() and all(abs(shares[s] - given[s]) < 0.03 for s in given)
     amounts = standardize_export_rows(messy).where(F.col("financial_impact_eur") > 0)
     assert amounts.count() > 0.8 * messy.count()
