@@ -73,9 +73,8 @@ def group_medians(df: DataFrame, value: str, keys: list[str], accuracy: int = AC
         *keys, "n", ((F.col("_v1") + F.col("_v2")) / F.lit(2.0)).alias("median")
     )
     resolved = bounded_broadcast(found)
-    missed = bounds.select(*keys).join(resolved.select(*keys), keys, "left_anti").collect()
-    if not missed:
+    missed = bounds.select(*keys).join(resolved.select(*keys), keys, "left_anti")
+    if missed.isEmpty():
         return resolved
-    retry = F.broadcast(df.sparkSession.createDataFrame(missed, bounds.select(*keys).schema))
-    fallback = rows.join(retry, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.median("_x").alias("median"))
+    fallback = rows.join(bounded_broadcast(missed), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.median("_x").alias("median"))
     return resolved.unionByName(fallback)
