@@ -125,6 +125,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    fs, p = _fs(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None when it does not exist."""
     fs, p = _fs(spark, path)

@@ -67,11 +67,12 @@ class BatchTable:
     def _cast(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace partition ``batch_id`` with ``df``."""
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Replace partition ``batch_id`` with ``df`` and return it read back."""
         if self.merge and batch_id and batch_id % self.compact_every == 0:
             self._compact(df.sparkSession, batch_id)
         self._cast(df).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        return df.sparkSession.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
 
     def _merged(self, spark: SparkSession) -> tuple[int, str | None]:
         """The first batch that is not merged yet, and the folder of the merged ones."""

@@ -5,20 +5,16 @@
   per date), so a micro-batch looks up only the keys it contains.
 * The monthly gold table keeps each incident's first record in the state
   store, too.  What a batch changes goes into partition ``batch_id=N`` of small
-  ledgers (replaced when a batch is replayed), and the gold table is rebuilt
-  from those deltas and mergeable quantile sketches.
+  ledgers (replaced when a batch is replayed), and the gold table is built from
+  those deltas and mergeable quantile sketches of the amounts.
 
 Every job writes its emitted rows per batch into ``batch_id=N`` partitions,
 so a batch replayed after a lost commit rewrites its own output only.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskledger.functions.money import as_decimal
 from riskledger.functions.text import utc_date
@@ -111,9 +107,11 @@ SKETCH_SCHEMA = T.StructType(
         T.StructField("sketch", T.BinaryType()),
     ]
 )
-#: What one record means to the gold table: weight 1 adds it, -1 takes it back, 0 only shows its amount to the sketches.
-CHANGE_FIELDS = "month string, risk_category string, severity string, severity_score int, financial_impact_eur double"
-CHANGE_SCHEMA = f"{CHANGE_FIELDS}, weight int"
+#: First records as they were chosen, batch by batch.  ``arrived`` is the time of the batch that brought the record.
+FIRST_RECORD_SCHEMA = T.StructType(
+    [f for f in SILVER_STREAM_SCHEMA.fields if f.name in ("incident_id", "_seq", "month", "risk_category", "severity", "severity_score", "financial_impact_eur")]
+    + [T.StructField("arrived", T.TimestampType()), T.StructField("replaces", T.BooleanType())]
+)
 
 
 def sum_deltas(deltas: DataFrame) -> DataFrame:
@@ -161,59 +159,58 @@ def gold_from_deltas(deltas: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
-def first_record_changes(records: DataFrame) -> DataFrame:
-    """Streaming changes to the set of first records (lowest ``_seq``) of all incidents.
+def new_first_records(records: DataFrame) -> DataFrame:
+    """Streaming aggregate: the incidents whose first record (lowest ``_seq``) came with this micro-batch.
 
-    The state store keeps the first record of each incident, so a micro-batch
-    looks up only its own incidents.  When a record with a lower ``_seq``
-    arrives later, the earlier choice is taken back and the new one added.
+    The state store holds the first record of each incident with its time of
+    arrival, which all records of a micro-batch share, so the incidents that a
+    batch leaves as they were fall out here.  ``replaces`` marks incidents that
+    had another first record before.
     """
-    fields = [f.split()[0] for f in CHANGE_FIELDS.split(", ")]
-
-    def follow(_key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = list(state.get) if state.exists else None
-        first = known
-        for frame in frames:
-            yield frame[fields].assign(weight=0)
-            row = frame.sort_values("_seq", na_position="last").iloc[0]
-            seq = None if pd.isna(row["_seq"]) else int(row["_seq"])
-            if first is None or (seq is not None and (first[0] is None or seq < first[0])):
-                first = [seq, *(None if pd.isna(row[f]) else row[f] for f in fields)]
-                first[4] = int(first[4])
-        if first != known:
-            state.update(tuple(first))
-            rows = [[*r[1:], weight] for r, weight in ((known, -1), (first, 1)) if r is not None]
-            yield pd.DataFrame(rows, columns=[*fields, "weight"]).astype({"financial_impact_eur": float})
-
-    rows = silver_projection(records).select("incident_id", "_seq", *fields)
-    return rows.groupBy("incident_id").applyInPandasWithState(follow, CHANGE_SCHEMA, f"first_seq long, {CHANGE_FIELDS}", "update", GroupStateTimeout.NoTimeout)
-
-
-def gold_monthly_step(out_dir: str):
-    """The per-micro-batch step of :func:`stream_gold_monthly` and the gold table path.
-
-    A batch of changes adds sketches of every amount per (category,
-    severity), copies included, and deltas of count, amount and score per
-    (month, category, severity).  The gold table is then rebuilt from both.
+    now = F.current_timestamp()
+    fields = [f.name for f in FIRST_RECORD_SCHEMA.fields if f.name != "replaces"]
+    rows = silver_projection(records).withColumn("arrived", now).select(*fields)
+    firsts = rows.groupBy("incident_id").agg(
+        F.min_by(F.struct(*fields), F.struct("_seq", "arrived")).alias("first"), F.min("arrived").alias("_from"), F.max("arrived").alias("_to")
+    )
+    return firsts.where(F.col("first.arrived") == now).select("first.*", (F.col("_from") != F.col("_to")).alias("replaces"))
+
+
+class MonthlyGold:
+    """The ledgers behind the streamed monthly gold table, and the table itself.
+
+    ``amount_sketches`` holds sketches of every amount per (category, severity),
+    repeated incidents included; ``first_records`` the records that count; and
+    ``gold_deltas`` what they add to each (month, category, severity).  A
+    replayed batch rewrites its own partitions only.
     """
-    deltas = BatchTable(f"{out_dir}/gold_deltas", GOLD_DELTA_SCHEMA, merge=sum_deltas)
-    sketches = BatchTable(f"{out_dir}/amount_sketches", SKETCH_SCHEMA, merge=merge_sketches)
-    gold_path = f"{out_dir}/gold_monthly_risk_summary"
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes.persist()
+    def __init__(self, out_dir: str):
+        self.sketches = BatchTable(f"{out_dir}/amount_sketches", SKETCH_SCHEMA, merge=merge_sketches)
+        self.firsts = BatchTable(f"{out_dir}/first_records", FIRST_RECORD_SCHEMA, merge=first_per_key)
+        self.deltas = BatchTable(f"{out_dir}/gold_deltas", GOLD_DELTA_SCHEMA, merge=sum_deltas)
+        self.path = f"{out_dir}/gold_monthly_risk_summary"
+
+    def add_amounts(self, records: DataFrame, batch_id: int) -> None:
+        """Sketch the amounts of a batch of records."""
+        known = records.dropna(subset=["risk_category", "severity", "financial_impact_eur"])
+        self.sketches.write(known.groupBy("risk_category", "severity").agg(F.kll_sketch_agg_double("financial_impact_eur", SKETCH_K).alias("sketch")), batch_id)
+
+    def add_first_records(self, firsts: DataFrame, batch_id: int) -> None:
+        """Count new first records, and take back those that they replace.
+
+        Earlier batches are read only where something is replaced, that is
+        where a record arrived after one with a higher ``_seq``.
+        """
+        added = self.firsts.write(firsts, batch_id)
+        changes = added.withColumn("weight", F.lit(1))
+        replaced = added.where("replaces").select("incident_id")
+        if not replaced.isEmpty():
+            earlier = self.firsts.read(added.sparkSession, before=batch_id).join(replaced, "incident_id", "left_semi")
+            changes = changes.unionByName(first_per_key(earlier).withColumn("weight", F.lit(-1)))
         amount, weight = F.col("financial_impact_eur"), F.col("weight")
-        sketches.write(
-            changes.where((weight == 0) & F.col("risk_category").isNotNull() & F.col("severity").isNotNull() & amount.isNotNull())
-            .groupBy("risk_category", "severity")
-            .agg(F.kll_sketch_agg_double("financial_impact_eur", SKETCH_K).alias("sketch")),
-            batch_id,
-        )
-        deltas.write(
-            changes.where(weight != 0)
-            .groupBy("month", "risk_category", "severity")
-            .agg(
+        self.deltas.write(
+            changes.groupBy("month", "risk_category", "severity").agg(
                 F.sum(weight).alias("n"),
                 F.coalesce(F.sum(F.when(amount.isNotNull(), weight)), F.lit(0)).alias("known_n"),
                 F.coalesce(F.sum(as_decimal(amount) * weight), F.lit(0)).cast("decimal(38,6)").alias("known_sum"),
@@ -222,18 +219,25 @@ def gold_monthly_step(out_dir: str):
             ),
             batch_id,
         )
-        changes.unpersist()
-        write_table(gold_from_deltas(deltas.read(spark), sketches.read(spark)), gold_path)
 
-    return update, gold_path
+    def publish(self, spark: SparkSession) -> DataFrame:
+        """Build the gold table from the ledgers."""
+        return write_table(gold_from_deltas(self.deltas.read(spark), self.sketches.read(spark)), self.path)
 
 
 def stream_gold_monthly(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the monthly category gold table current while records stream in, in whatever order they arrive."""
-    update, gold_path = gold_monthly_step(out_dir)
-    changes = first_record_changes(read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
-    run_until_done(changes.writeStream.outputMode("update").foreachBatch(update), f"{out_dir}/checkpoint")
-    return spark.read.parquet(gold_path)
+    """Bring the monthly category gold table up to date with the records that have arrived, in whatever order.
+
+    Two streams follow the source: one sketches the amounts, one keeps the
+    first record of each incident.  The table is published when both have
+    taken in all that is there.
+    """
+    gold = MonthlyGold(out_dir)
+    records = read_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
+    amounts = records.select("risk_category", "severity", "financial_impact_eur")
+    run_until_done(amounts.writeStream.foreachBatch(gold.add_amounts), f"{out_dir}/checkpoint-amounts")
+    run_until_done(new_first_records(records).writeStream.outputMode("update").foreachBatch(gold.add_first_records), f"{out_dir}/checkpoint")
+    return gold.publish(spark)
 
 
 COUNT_UPDATE_SCHEMA = T.StructType(

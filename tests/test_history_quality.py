@@ -12,6 +12,7 @@ from riskledger.operators.quality import column_quality_profile, quarantine_inva
 from riskledger.operators.synth import inject_export_defects
 from riskledger.plans import curation
 from riskledger.plans.curation import run_current_state_upsert, run_quarantine
+from riskledger.sources.workspace import stored_bytes
 from riskledger.operators.cleaning import standardize_export_rows
 
 
@@ -75,28 +76,41 @@ def test_current_state_is_independent_of_batch_split_and_order(spark, raw, scrat
     assert sorted(again.collect(), key=str) == want
 
 
-def test_a_stopped_upsert_loses_no_incident(spark, raw, scratch, monkeypatch):
+@pytest.mark.parametrize("stop_at", [1, 2, 3])  # while writing the batch, the merged table or its ledger
+def test_a_stopped_upsert_loses_no_incident(spark, raw, scratch, monkeypatch, stop_at):
     _, df, _ = raw
     parts, out = df.randomSplit([0.5, 0.5], seed=3), f"{scratch}/state"
     before = sorted(run_current_state_upsert(parts[0], out).collect(), key=str)
     write, calls = curation.write_table, []
 
-    def stop_at_second_write(*args, **kwargs):
+    def stop(*args, **kwargs):
         calls.append(args)
-        if len(calls) == 2:
+        if len(calls) == stop_at:
             raise OSError("disk lost")
         return write(*args, **kwargs)
 
-    monkeypatch.setattr(curation, "write_table", stop_at_second_write)
+    monkeypatch.setattr(curation, "write_table", stop)
     with pytest.raises(OSError):
         run_current_state_upsert(parts[1], out)
     monkeypatch.undo()
     assert sorted(run_current_state_upsert(parts[1].limit(0), out).collect(), key=str) == before
     again = run_current_state_upsert(parts[1], out)
     assert sorted(again.collect(), key=str) == sorted(history.current_state(df).collect(), key=str)
-    one = run_current_state_upsert(parts[1].where(F.col("incident_id") == parts[1].first().incident_id), out)
-    newest = set(one.inputFiles()) - set(again.inputFiles())
-    assert len({f.split("_part=")[1].split("/")[0] for f in newest}) == 1
+
+
+def test_small_batches_write_little_and_are_merged_while_reading(spark, raw, scratch):
+    _, df, pdf = raw
+    out = f"{scratch}/state"
+    ids = sorted(pdf["incident_id"].unique())[:30]
+    few = df.where(F.col("incident_id").isin(ids))
+    run_current_state_upsert(df.join(few.select("_seq"), "_seq", "left_anti"), out)
+    table = stored_bytes(spark, out)
+    for some in few.randomSplit([0.5, 0.5], seed=5):
+        state = run_current_state_upsert(some, out)
+    assert stored_bytes(spark, out) - table < table / 10
+    assert sorted(state.collect(), key=str) == sorted(history.current_state(df).collect(), key=str)
+    merged = run_current_state_upsert(few, out, merge_at=0)
+    assert sorted(merged.collect(), key=str) == sorted(history.current_state(df).collect(), key=str)
 
 
 def test_repeated_ids_cover_the_hot_incident(raw):

@@ -14,7 +14,7 @@ from riskledger.plans import medallion
 from riskledger.sources.workspace import latest_marker
 from riskledger.streaming.append import land_raw_exports, stream_classify_reports
 from riskledger.streaming.batches import BatchTable
-from riskledger.streaming.incremental import silver_first_records, stream_daily_export_counts, stream_gold_monthly, stream_silver_upsert
+from riskledger.streaming.incremental import MonthlyGold, silver_first_records, stream_daily_export_counts, stream_gold_monthly, stream_silver_upsert
 
 
 def lose_last_commit(checkpoint):
@@ -155,19 +155,21 @@ def test_stream_daily_counts_match_batch(spark, staged, scratch, sf001):
 
 def test_replayed_batches_change_nothing(spark, sf001, scratch):
     """A batch processed again after a restart (its commit lost) rewrites only its own partitions."""
-    from riskledger.streaming.incremental import gold_monthly_step
-
-    records = silver_first_records(jobs.records(spark, sf001))
-    changes = records.select("month", "risk_category", "severity", "severity_score", "financial_impact_eur", F.lit(1).alias("weight"))
-    halves = [changes.where("severity = 'High'"), changes.where("severity <> 'High'")]
-
-    update_gold, gold_path = gold_monthly_step(f"{scratch}/gold")
-    for i, half in enumerate(halves):
-        update_gold(half, i)
-    gold_once = rows_of(spark.read.parquet(gold_path))
-    update_gold(halves[1], 1)
-    assert rows_of(spark.read.parquet(gold_path)) == gold_once
-
+    records = silver_first_records(jobs.records(spark, sf001)).withColumn("arrived", F.lit(None).cast("timestamp"))
+    high, others = records.where("severity = 'High'"), records.where("severity <> 'High'")
+    earlier = high.withColumn("_seq", F.col("_seq") - 1_000_000).withColumn("month", F.lit("2001-01"))  # turn up late
+
+    gold = MonthlyGold(f"{scratch}/gold")
+    batches = [(high, False), (others, False), (earlier, True)]
+    for i, (rows, replaces) in enumerate(batches):
+        gold.add_amounts(rows, i)
+        gold.add_first_records(rows.withColumn("replaces", F.lit(replaces)), i)
+    once = rows_of(gold.publish(spark))
+    gold.add_amounts(earlier, 2)
+    gold.add_first_records(earlier.withColumn("replaces", F.lit(True)), 2)
+    assert rows_of(gold.publish(spark)) == once
+    counts = {r.month: r.n for r in gold.publish(spark).groupBy("month").agg(F.sum("incident_count").alias("n")).collect()}
+    assert counts["2001-01"] == high.count() and sum(counts.values()) == high.count() + others.count()
 
 
 @pytest.mark.parametrize("job", ["land", "silver", "gold", "counts"])
