@@ -22,9 +22,17 @@ PASSAGE_BYTES = 240
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised with enough certainty."""
+    """Documents whose language is recognised with enough certainty.
+
+    Without a labelled document there is nothing to tell languages by, and all
+    documents stay.
+    """
     model = fit_on_documents(docs.where(~is_held_out()))
-    return add_language(docs, model).where("accepted").select(docs.columns)
+    if model is None:
+        return docs
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])  # names that the verdict's columns can't clash with
+    judged = add_language(numbered, model, f"column_{docs.columns.index('text')}")
+    return judged.where("accepted").select(numbered.columns).toDF(*docs.columns)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
