@@ -67,14 +67,12 @@ class LanguageModel:
         return self.languages[int(p.argmax())], float(p.max())
 
 
-def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int = 30, batch: int = 32, rate: float = 0.5, rejected: float = 0.001, seed: int = 7) -> LanguageModel:
-    """Train on labelled texts; ``rejected`` is the share of right held-back predictions that the score limit may turn away."""
-    if not texts:
+def fit(shares: list[np.ndarray], labels: list[str], dimensions: int = 16, epochs: int = 30, batch: int = 32, rate: float = 0.5, rejected: float = 0.001, seed: int = 7) -> LanguageModel:
+    """Train on the subword shares of labelled texts; ``rejected`` is the share of right held-back predictions that the score limit may turn away."""
+    if not shares:
         raise ValueError("no labelled text to learn a language from")
     languages = sorted(set(labels))
-    x = np.empty((len(texts), BUCKETS), np.float32)
-    for i, text in enumerate(texts):
-        x[i] = subword_shares(text)
+    x = np.stack(shares)
     y = np.eye(len(languages), dtype=np.float32)[[languages.index(label) for label in labels]]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
@@ -100,17 +98,44 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     return LanguageModel(languages, (scores * sharpness).astype(np.float32), bias * sharpness, least)
 
 
+def _first_of_each_language(rows: DataFrame) -> DataFrame:
+    """At most ``MAX_PER_LANGUAGE`` rows of each language, those with the smallest draws."""
+    chosen = Window.partitionBy("lang").orderBy("draw", *[c for c in rows.columns if c in ("buckets", "shares")])
+    return rows.withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= MAX_PER_LANGUAGE).drop("nth")
+
+
+def _with_shares(rows: DataFrame) -> DataFrame:
+    """(lang, draw, buckets, shares): the subword shares that are not zero, instead of the text."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [subword_shares(text).astype(np.float32) for text in batch["text"].to_pylist()]
+            used = [np.flatnonzero(shares) for shares in found]
+            columns = [[u.astype(np.uint16).tobytes() for u in used], [shares[u].tobytes() for shares, u in zip(found, used, strict=True)]]
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["draw"], *(pa.array(c, pa.binary()) for c in columns)], names=["lang", "draw", "buckets", "shares"])
+
+    return rows.mapInArrow(measure, "lang string, draw long, buckets binary, shares binary")
+
+
 def fit_on_documents(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
     """Fit on at most ``MAX_PER_LANGUAGE`` whole texts of each language; rows without text or language don't count.
 
+    Texts stay where they are: the documents are chosen by a hash of their id,
+    and the driver gets their subword shares, of a bounded size for any text.
     None where no row is labelled.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    chosen = Window.partitionBy("lang").orderBy("draw", "text")
-    sample = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text"))
-    sample = sample.withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= MAX_PER_LANGUAGE).select("text", "lang", "draw")
-    found = sorted(sample.collect(), key=lambda r: (r["draw"], r["text"]))
-    return fit([r["text"] for r in found], [r["lang"] for r in found]) if found else None
+    rows = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text"))
+    last = {r["lang"]: r["last"] for r in _first_of_each_language(rows.select("lang", "draw")).groupBy("lang").agg(F.max("draw").alias("last")).collect()}
+    if not last:
+        return None
+    limit = F.create_map(*[F.lit(v) for pair in last.items() for v in pair])[F.col("lang")]
+    sample = _first_of_each_language(_with_shares(rows.where(F.col("draw") <= limit)))  # rows may share an id
+    found = sorted(sample.collect(), key=lambda r: (r["draw"], r["lang"], r["buckets"], r["shares"]))
+    shares = [np.zeros(BUCKETS, np.float32) for _ in found]
+    for row, r in zip(shares, found, strict=True):
+        row[np.frombuffer(r["buckets"], np.uint16)] = np.frombuffer(r["shares"], np.float32)
+    return fit(shares, [r["lang"] for r in found])
 
 
 def add_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

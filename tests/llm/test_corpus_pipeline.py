@@ -19,3 +19,22 @@ def test_stages_keep_clean_documents_and_columns(spark, prose):
     assert passage[50:450] not in rows[3]["text"] + rows[4]["text"] and rows[5]["text"] == texts[5]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {r["doc_id"] for r in packed} == set(rows)
+
+
+def test_odd_corpora_lose_no_clean_document(spark, prose):
+    texts = [prose(80) for _ in range(6)]
+    schema = "doc_id long, text string, lang string, score string, accepted int, doc long"
+    rows = [(None if i % 2 else i, t, "en", f"own {i}", i, i) for i, t in enumerate(texts)]
+    for labelled in (True, False):
+        docs = spark.createDataFrame([r if labelled else (*r[:2], None, *r[3:]) for r in rows], schema)
+        want = sorted(map(tuple, docs.collect()), key=str)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, "").checkpoint()
+            assert sorted(map(tuple, docs.collect()), key=str) == want, name
+
+
+def test_an_empty_corpus_gives_an_empty_result(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "").checkpoint()
+    assert docs.count() == 0 and "sequence_id" in docs.columns
