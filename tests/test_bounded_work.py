@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskledger.operators.cleaning import first_of_wide_rows, first_per_key
 from riskledger.plans.etl import build_fact
 from riskledger.schemas import RAW_EXPORT_SCHEMA
+from riskledger.sources import tables
 
 
 def keyed_rows(spark):
@@ -41,3 +42,15 @@ def test_frequent_incidents_are_cut_before_they_are_dealt_out(spark):
         patch.setattr(type(rows), "repartition", note)
         assert first_of_wide_rows(rows, 5).count() == 1
     assert dealt == [1]
+
+
+def test_partitioned_tables_are_written_without_sorting_and_settings_return(spark, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    writer = type(spark.range(1).write)
+    save = writer.save
+    monkeypatch.setattr(writer, "save", lambda self, *args: (seen.append(int(spark.conf.get(setting))), save(self, *args)))
+    rows = spark.range(500).select("id", (F.col("id") % 70).cast("string").alias("month"))
+    back = tables.write_table(rows, f"{scratch}/table", partition_by=["month"])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert seen[0] > 0 and spark.conf.get(setting) == before
