@@ -44,6 +44,15 @@ def test_frequent_incidents_are_cut_before_they_are_dealt_out(spark):
     assert dealt == [1]
 
 
+def test_ordered_ranges_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SORTED_ROWS", 100)
+    rows = spark.range(3000).select((F.col("id") * 7 % 3000).alias("n"), F.lit("x").alias("text"))
+    ordered = tables.in_order(rows, "n")
+    parts = ordered.select("n", F.spark_partition_id().alias("part")).collect()
+    assert [r["n"] for r in parts] == list(range(3000))
+    assert max(sum(r["part"] == p for r in parts) for p in {r["part"] for r in parts}) < 300
+
+
 def test_partitioned_tables_are_written_without_sorting_and_settings_return(spark, scratch, monkeypatch):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     before = spark.conf.get(setting)
