@@ -10,7 +10,7 @@ the register's Parquet tables.  Three jobs take other inputs:
 
 With ``--client``, a function that makes a hosted-model client, reports are
 classified by the model, and by the keyword rules where it gives no usable
-reply.  Jobs that publish tables without ``--out`` write them under
+reply; a failed call is made once more.  Jobs that publish tables without ``--out`` write them under
 ``spark.checkpoint.dir``.  Submit with spark-submit on a cluster.
 """
 
@@ -49,7 +49,7 @@ def classify_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.client:
         return run_classify_report_batch(reports, args.out)["classified"]
     module, _, factory = args.client.partition(":")
-    return run_live_classification(reports, args.out, getattr(importlib.import_module(module), factory))["classified"]
+    return run_live_classification(reports, args.out, getattr(importlib.import_module(module), factory), max_attempts=2)["classified"]
 
 
 def classify_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -8,6 +8,8 @@ never enter the query plan) returning an object with ``provider`` and
 each attempt is logged as a row, with the reply or the error.
 """
 
+import heapq
+import io
 import json
 import sys
 import time
@@ -40,25 +42,25 @@ def unconfigured_client() -> UnconfiguredClient:
     return UnconfiguredClient()
 
 
+def _attempt(client, text: str, attempt: int) -> dict:
+    start = time.monotonic()
+    try:
+        reply, error = client.complete(SYSTEM_PROMPT, text if text is not None else ""), None
+    except Exception as exc:
+        reply, error = None, f"{type(exc).__name__}: {exc}"
+    return {
+        "attempt": attempt,
+        "provider": getattr(client, "provider", "unknown"),
+        "latency_ms": int((time.monotonic() - start) * 1000),
+        "reply_text": reply,
+        "error": error,
+    }
+
+
 def _call(client, text: str, max_attempts: int) -> list[dict]:
     log = []
-    for attempt in range(1, max_attempts + 1):
-        start = time.monotonic()
-        try:
-            reply, error = client.complete(SYSTEM_PROMPT, text if text is not None else ""), None
-        except Exception as exc:
-            reply, error = None, f"{type(exc).__name__}: {exc}"
-        log.append(
-            {
-                "attempt": attempt,
-                "provider": getattr(client, "provider", "unknown"),
-                "latency_ms": int((time.monotonic() - start) * 1000),
-                "reply_text": reply,
-                "error": error,
-            }
-        )
-        if error is None:
-            break
+    while not log or (log[-1]["error"] is not None and len(log) < max_attempts):
+        log.append(_attempt(client, text, len(log) + 1))
     return log
 
 
@@ -98,21 +100,32 @@ class _Journal:
 
     Lines are flushed one by one, so the folder's file system must keep what
     was flushed when a writer dies, as local, network and HDFS folders do.
+    Every file is in the order of report ids, so answers are read along with
+    the requests and never held all at once.
     """
 
     def __init__(self, folder: str):
         self.files, self.folder = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "file://", 1))
         self.files.create_dir(self.folder, recursive=True)
         self.stream = None
-
-    def answers(self) -> dict[int, dict]:
+        found = self.files.get_file_info(fs.FileSelector(self.folder))
+        self.earlier = heapq.merge(*(self._entries(file.path) for file in found), key=lambda entry: entry["report_id"])
+        self.next = next(self.earlier, None)
+
+    def _entries(self, path: str) -> Iterator[dict]:
+        with self.files.open_input_stream(path) as stream:
+            for line in io.BufferedReader(stream):
+                if line.endswith(b"\n"):  # a line without an end was cut off
+                    yield json.loads(line)
+
+    def answers(self, report_id: int) -> list[dict]:
+        """The logged attempts for a report; ask for reports in ascending order."""
         found = {}
-        for file in self.files.get_file_info(fs.FileSelector(self.folder)):
-            with self.files.open_input_stream(file.path) as stream:
-                for line in stream.read().split(b"\n")[:-1]:  # a line without an end was cut off
-                    entry = json.loads(line)
-                    found.setdefault(entry["report_id"], entry)
-        return found
+        while self.next is not None and self.next["report_id"] <= report_id:
+            if self.next["report_id"] == report_id:
+                found.setdefault(self.next["attempt"], self.next)
+            self.next = next(self.earlier, None)
+        return [found[attempt] for attempt in sorted(found)]
 
     def add(self, entry: dict) -> None:
         if self.stream is None:
@@ -125,33 +138,39 @@ class _Journal:
             self.stream.close()
 
 
-def ask_once(requests: DataFrame, client_factory: Callable[[], object], journal: str, groups: int | None = None) -> DataFrame:
-    """Ask the hosted model about every request exactly once; one log row each, without retries.
+def ask_once(
+    requests: DataFrame, client_factory: Callable[[], object], journal: str, groups: int | None = None, max_attempts: int = 1
+) -> DataFrame:
+    """Ask the hosted model about every request exactly once; one log row for each call.
 
     Answers and errors go to ``journal``, a folder that all executors share,
     before the next call is made.  A task that is started again, or a later run
     with the same journal and ``groups``, takes from there what was answered
     and asks only the rest.  Speculative execution would run a task twice at
     the same time and should be off.  ``groups`` is the number of tasks, and so
-    of calls at once (by default the session's shuffle partitions).
+    of calls at once (by default the session's shuffle partitions).  Failed
+    calls are repeated only where ``max_attempts`` allows more than one.
     """
     groups = groups or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         log = _Journal(f"{journal}/{groups}-{TaskContext.get().partitionId()}")
-        known, client = log.answers(), None
+        client, last, calls = None, None, []
         try:
             for batch in batches:
                 rows = []
                 for report_id, text in zip(batch["report_id"].tolist(), batch["incident_text"], strict=True):
-                    if report_id not in known:
+                    if report_id != last:
+                        last, calls = report_id, log.answers(report_id)
+                    while not calls or (calls[-1]["error"] is not None and len(calls) < max_attempts):
                         client = client or client_factory()
-                        known[report_id] = {"report_id": report_id, **_call(client, text, 1)[0]}
-                        log.add(known[report_id])
-                    rows.append(known[report_id])
+                        calls.append({"report_id": report_id, **_attempt(client, text, len(calls) + 1)})
+                        log.add(calls[-1])
+                    rows.extend(calls)
                 out = pd.DataFrame(rows, columns=[f.name for f in REPLY_LOG_SCHEMA.fields])
                 yield out.astype({"report_id": "int64", "attempt": "int32", "latency_ms": "int64"})
         finally:
             log.close()
 
-    return requests.select("report_id", "incident_text").repartition(groups, "report_id").mapInPandas(run, REPLY_LOG_SCHEMA)
+    in_order = requests.select("report_id", "incident_text").repartition(groups, "report_id").sortWithinPartitions("report_id")
+    return in_order.mapInPandas(run, REPLY_LOG_SCHEMA)

@@ -53,7 +53,13 @@ def run_model_calls(reports: DataFrame, out_dir: str, client_factory=unconfigure
 
 
 def run_live_classification(
-    reports: DataFrame, out_dir: str, client_factory, groups: int | None = None, requests: DataFrame | None = None, fmt: str = "parquet"
+    reports: DataFrame,
+    out_dir: str,
+    client_factory,
+    groups: int | None = None,
+    requests: DataFrame | None = None,
+    fmt: str = "parquet",
+    max_attempts: int = 1,
 ) -> dict:
     """Ask the hosted model about every report once, then classify from the saved call log.
 
@@ -62,9 +68,11 @@ def run_live_classification(
     and a batch summary.  A run that was stopped goes on where it was: see
     :func:`riskledger.operators.hosted_model.ask_once`.  ``requests`` holds
     (report_id, incident_text) to send in place of the reports' own texts, such
-    as texts with names masked.
+    as texts with names masked.  Failed calls are repeated only where
+    ``max_attempts`` allows more than one.
     """
-    calls = write_table(ask_once(reports if requests is None else requests, client_factory, f"{out_dir}/call_journal", groups), f"{out_dir}/model_calls", fmt)
+    asked = ask_once(reports if requests is None else requests, client_factory, f"{out_dir}/call_journal", groups, max_attempts)
+    calls = write_table(asked, f"{out_dir}/model_calls", fmt)
     records = run_classify_with_model(reports, calls, out_dir, fmt)
     return {"calls": calls, "classified": records} | _write_digest(records, out_dir, fmt)
 

@@ -1,9 +1,14 @@
-"""Steps whose memory and spilling must not grow with the input."""
+"""Steps whose memory and spilling must not grow with the input: first rows, ordered writes and the journal of model calls."""
+
+import glob
+import json
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskledger.operators.cleaning import first_of_wide_rows, first_per_key
+from riskledger.operators.hosted_model import _Journal, ask_once
 from riskledger.plans.etl import build_fact
 from riskledger.schemas import RAW_EXPORT_SCHEMA
 from riskledger.sources import tables
@@ -63,3 +68,35 @@ def test_partitioned_tables_are_written_without_sorting_and_settings_return(spar
     back = tables.write_table(rows, f"{scratch}/table", partition_by=["month"])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert seen[0] > 0 and spark.conf.get(setting) == before
+
+
+class Agreeable:
+    """A stand-in for a hosted model, made up for the test."""
+
+    provider = "test_stub"
+
+    def complete(self, system_prompt, text):
+        return "{}"
+
+
+def test_calls_are_journalled_in_the_order_of_reports(spark, scratch):
+    reports = spark.createDataFrame([(i * 37 % 400, "made-up text") for i in range(400)], "report_id long, incident_text string")
+    assert ask_once(reports, Agreeable, f"{scratch}/journal", groups=2).count() == 400
+    for path in glob.glob(f"{scratch}/journal/*/*"):
+        with open(path, encoding="utf-8") as lines:
+            ids = [json.loads(line)["report_id"] for line in lines]
+        assert len(ids) > 100 and ids == sorted(ids)
+
+
+def test_earlier_answers_are_not_held_in_memory(scratch):
+    for first in (0, 1):  # two runs, each with every other report
+        log = _Journal(f"{scratch}/journal")
+        for report_id in range(first, 10_000, 2):
+            log.add({"report_id": report_id, "attempt": 1, "reply_text": "x" * 2000, "error": None})
+        log.close()
+    tracemalloc.start()
+    log = _Journal(f"{scratch}/journal")
+    assert all(len(log.answers(report_id)) == 1 for report_id in range(10_000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
